@@ -75,10 +75,12 @@ def tokenize(
     id_col: str | Sequence[str] = "doc_id",
     text_col: str = "text",
     keep: Sequence[str] = (),
+    with_piece: bool = False,
 ) -> DataFrame:
     """One row per token of every document, keyed by (ids, line_no, col_no).
 
-    Documents with null, empty or blank content give no rows.
+    Documents with null, empty or blank content give no rows.  With
+    ``with_piece`` the untruncated token text (byte view) is kept as ``piece``.
     """
     ids = _as_list(id_col)
     carried = [c for c in keep if c not in ids]
@@ -99,6 +101,7 @@ def tokenize(
         "line_no",
         F.col("col_no").cast("bigint").alias("col_no"),
         *token_columns(F.col("piece")),
+        *([F.col("piece")] if with_piece else []),
     )
 
 
@@ -134,23 +137,13 @@ def token_sequence(
     )
 
 
-def with_token_array(
-    corpus: DataFrame, text_col: str, out_col: str = "tokens"
-) -> DataFrame:
-    """Add an array<struct<token_type, piece>> of the document's tokens in scan order.
+def consecutive_pairs(tokens: Column) -> Column:
+    """array<struct<first, second>> of each element and the next one.
 
-    Sequence questions (consecutive pairs, running depths) can then be answered
-    per document with array functions, with no shuffle to restore order.
+    Built from ``slice`` and ``arrays_zip`` only, so consecutive tokens of a
+    document are paired in the task that lexed it, with no shuffle to restore
+    scan order.
     """
-    pieces = G.token_pieces(content_view(corpus, text_col))
-    return corpus.withColumn(
-        out_col,
-        F.transform(pieces, lambda p: F.struct(G.classify(p).alias("token_type"), p.alias("piece"))),
-    )
-
-
-def consecutive_pairs(tokens: Column) -> Column:
-    """array<struct<first, second>> of each token and the next one."""
     n = F.size(tokens)
     return F.when(n < 2, F.array()).otherwise(
         F.arrays_zip(
