@@ -50,6 +50,10 @@ TOKEN_PATTERN = r"[A-Za-z_][A-Za-z0-9_]*|[0-9]+(?:[A-Za-z_][^ \t\r\n]*)?|[-+=<>*
 # without gaps and their lengths give byte columns.
 PIECE_PATTERN = r"[ \t\r]+|" + TOKEN_PATTERN
 
+# The same tokens, with a digit run that runs into a letter or '_' left to
+# the last alternative, whose group then captures exactly the Invalid tokens.
+INVALID_CAPTURE_PATTERN = r"[A-Za-z_][A-Za-z0-9_]*|[0-9]+(?![0-9A-Za-z_])|[-+=<>*/;,(){}\[\]]|([^ \t\r\n]+)"
+
 _LATIN1 = "ISO-8859-1"
 
 
@@ -79,6 +83,17 @@ def token_pieces(view: Column) -> Column:
     return F.regexp_extract_all(view, F.lit(TOKEN_PATTERN), 0)
 
 
+def token_count(view: Column) -> Column:
+    """Number of tokens of a byte view, without exploding them."""
+    return F.size(token_pieces(view)).cast("bigint")
+
+
+def invalid_count(view: Column) -> Column:
+    """Number of Invalid tokens of a byte view, without exploding them."""
+    captured = F.regexp_extract_all(view, F.lit(INVALID_CAPTURE_PATTERN), 1)
+    return F.size(F.array_remove(captured, "")).cast("bigint")
+
+
 def line_pieces(line: Column) -> Column:
     """Array of blank runs and tokens that tile one line exactly."""
     return F.regexp_extract_all(line, F.lit(PIECE_PATTERN), 0)
