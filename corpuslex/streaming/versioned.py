@@ -1,0 +1,59 @@
+"""A Parquet table kept current by streaming micro-batches.
+
+Each micro-batch writes a complete new version of the table to
+``<table>/v=<batch_id>`` and marks it done with Spark's ``_SUCCESS`` file.
+The newest finished version is the table.  A batch that is replayed after a
+failure rebuilds the same version from the same input, so the table stays
+exactly-once without a transactional table format; older versions can be
+removed by the owner of the folder once a newer one is finished.
+"""
+
+from __future__ import annotations
+
+import os
+
+from pyspark.sql import DataFrame, SparkSession
+
+_PREFIX = "v="
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def finished_versions(spark: SparkSession, table: str) -> list[int]:
+    root, fs = _fs(spark, table)
+    if not fs.exists(root):
+        return []
+    jvm = spark.sparkContext._jvm
+    found = []
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith(_PREFIX):
+            done = jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
+            if fs.exists(done):
+                found.append(int(name[len(_PREFIX):]))
+    return sorted(found)
+
+
+def version_path(table: str, version: int) -> str:
+    return os.path.join(table, f"{_PREFIX}{version}")
+
+
+def read_before(spark: SparkSession, table: str, version: int) -> DataFrame | None:
+    """The newest finished version older than ``version``, or None."""
+    older = [v for v in finished_versions(spark, table) if v < version]
+    return spark.read.parquet(version_path(table, older[-1])) if older else None
+
+
+def read_latest(spark: SparkSession, table: str) -> DataFrame:
+    versions = finished_versions(spark, table)
+    if not versions:
+        raise FileNotFoundError(f"no finished version under {table}")
+    return spark.read.parquet(version_path(table, versions[-1]))
+
+
+def commit(df: DataFrame, table: str, version: int) -> None:
+    df.write.mode("overwrite").parquet(version_path(table, version))
