@@ -230,3 +230,100 @@ def encoding_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         has.alias("has_content"),
         *[F.when(has, c).alias(name) for name, c in cols.items()],
     )
+
+
+# DuckDB SQL stating what the snapshot queries return, over the tables
+# registered as views under their names.  Content bytes become one character
+# per byte (code points 0-255), cut at the first NUL, and are lexed with the
+# same token pattern.
+SNAPSHOT_TOKENS_SQL = r"""
+byte_chars AS (
+  SELECT file_id, repo_id, path,
+    CASE WHEN content IS NULL THEN '' ELSE list_aggr(list_transform(range(0, octet_length(content)),
+      lambda i: chr(('0x' || substr(hex(content), 2 * i + 1, 2))::INTEGER)), 'string_agg', '') END AS raw
+  FROM source_files
+),
+views AS (
+  SELECT file_id, repo_id, path, coalesce(split_part(raw, chr(0), 1), '') AS view FROM byte_chars
+),
+pieces AS (
+  SELECT file_id, repo_id,
+    unnest(regexp_extract_all(view, '[A-Za-z_][A-Za-z0-9_]*|[0-9]+(?:[A-Za-z_][^ \t\r\n]*)?|[-+=<>*/;,(){}\[\]]|[^ \t\r\n]+')) AS piece
+  FROM views
+),
+typed AS (
+  SELECT file_id, repo_id, piece, length(piece) AS byte_len,
+    CASE WHEN piece IN ('int', 'char', 'if', 'else', 'while', 'for', 'do', 'return') THEN 'Keyword'
+         WHEN regexp_matches(piece, '^[A-Za-z_]') THEN 'Identifier'
+         WHEN regexp_full_match(piece, '[0-9]+') THEN 'Numeric Literal'
+         WHEN piece IN ('+', '-', '=', '<', '>', '*', '/') THEN 'Operator'
+         WHEN piece IN (';', ',', '(', ')', '{', '}', '[', ']') THEN 'Delimiter'
+         ELSE 'Invalid' END AS token_type
+  FROM pieces
+)
+"""
+
+DOCUMENT_SUMMARY_SQL = "WITH " + SNAPSHOT_TOKENS_SQL + r""",
+per_file AS (
+  SELECT v.file_id, v.repo_id, v.path,
+    count(t.piece)::BIGINT AS total_tokens,
+    coalesce(count_if(t.token_type = 'Invalid'), 0)::BIGINT AS invalid_tokens,
+    coalesce(count_if(t.token_type = 'Keyword'), 0)::BIGINT AS keywords,
+    coalesce(count_if(t.token_type = 'Identifier'), 0)::BIGINT AS identifiers,
+    coalesce(count_if(t.token_type = 'Numeric Literal'), 0)::BIGINT AS numeric_literals,
+    coalesce(count_if(t.token_type = 'Operator'), 0)::BIGINT AS operators,
+    coalesce(count_if(t.token_type = 'Delimiter'), 0)::BIGINT AS delimiters,
+    (length(v.view) - length(replace(v.view, chr(10), '')) + 1)::BIGINT AS line_count,
+    coalesce(max(CASE WHEN t.token_type NOT IN ('Operator', 'Delimiter') THEN t.byte_len END), 0)::BIGINT AS longest_token
+  FROM views v LEFT JOIN typed t ON v.file_id = t.file_id
+  GROUP BY v.file_id, v.repo_id, v.path, v.view
+)
+SELECT file_id, repo_id, path, total_tokens, (total_tokens - invalid_tokens)::BIGINT AS valid_tokens,
+  invalid_tokens, keywords, identifiers, numeric_literals, operators, delimiters, line_count, longest_token
+FROM per_file
+"""
+
+_SUMMARY_ROLLUP_COLUMNS = r"""
+  count(*)::BIGINT AS doc_count,
+  coalesce(sum(total_tokens), 0)::BIGINT AS total_tokens,
+  coalesce(sum(valid_tokens), 0)::BIGINT AS valid_tokens,
+  coalesce(sum(invalid_tokens), 0)::BIGINT AS invalid_tokens,
+  coalesce(sum(keywords), 0)::BIGINT AS keywords,
+  coalesce(sum(identifiers), 0)::BIGINT AS identifiers,
+  coalesce(sum(numeric_literals), 0)::BIGINT AS numeric_literals,
+  coalesce(sum(operators), 0)::BIGINT AS operators,
+  coalesce(sum(delimiters), 0)::BIGINT AS delimiters,
+  coalesce(sum(line_count), 0)::BIGINT AS line_count,
+  coalesce(max(longest_token), 0)::BIGINT AS longest_token
+"""
+
+CORPUS_SUMMARY_TOTAL_SQL = (
+    "WITH docs AS (" + DOCUMENT_SUMMARY_SQL + ") SELECT " + _SUMMARY_ROLLUP_COLUMNS + " FROM docs"
+)
+
+CORPUS_SUMMARY_BY_REPO_SQL = (
+    "WITH docs AS (" + DOCUMENT_SUMMARY_SQL + ") SELECT repo_id, " + _SUMMARY_ROLLUP_COLUMNS
+    + " FROM docs GROUP BY repo_id"
+)
+
+INVALID_RATE_BY_REPO_SQL = "WITH docs AS (" + DOCUMENT_SUMMARY_SQL + r""")
+SELECT repo_id, sum(total_tokens)::BIGINT AS total_tokens, sum(invalid_tokens)::BIGINT AS invalid_tokens,
+  CASE WHEN sum(total_tokens) > 0 THEN sum(invalid_tokens) / sum(total_tokens) END::DOUBLE AS invalid_share
+FROM docs GROUP BY repo_id
+"""
+
+TOKEN_LENGTH_HISTOGRAM_SQL = "WITH " + SNAPSHOT_TOKENS_SQL + r"""
+SELECT token_type, byte_len::BIGINT AS byte_len, count(*)::BIGINT AS occurrences
+FROM typed GROUP BY token_type, byte_len
+"""
+
+IDENTIFIER_FREQUENCY_SQL = "WITH " + SNAPSHOT_TOKENS_SQL + r"""
+SELECT left(piece, 256) AS lexeme, count(*)::BIGINT AS occurrences,
+  count(DISTINCT file_id)::BIGINT AS files, count(DISTINCT repo_id)::BIGINT AS repos
+FROM typed WHERE token_type = 'Identifier' GROUP BY left(piece, 256)
+"""
+
+KEYWORD_USAGE_BY_REPO_SQL = "WITH " + SNAPSHOT_TOKENS_SQL + r"""
+SELECT repo_id, piece AS keyword, count(*)::BIGINT AS occurrences, count(DISTINCT file_id)::BIGINT AS files
+FROM typed WHERE token_type = 'Keyword' GROUP BY repo_id, piece
+"""
