@@ -87,9 +87,10 @@ def summarize_documents(
     ids = _as_list(id_col)
     carried = [c for c in keep if c not in ids]
     exploded = exploded_pieces(corpus, ids, carried, text_col)
-    agg = exploded.groupBy(*ids).agg(
-        *[F.first(c).alias(c) for c in carried],
-        F.first("line_count").alias("line_count"),
+    # Carried columns and the line count depend on the document only, so they
+    # join the grouping keys: every aggregate buffer is then fixed-width and
+    # Spark uses a hash aggregate instead of sorting the tokens.
+    agg = exploded.groupBy(*ids, *carried, "line_count").agg(
         *per_document_counts(F.col("token_type"), F.col("piece")),
     )
     return agg.select(

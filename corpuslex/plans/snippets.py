@@ -21,11 +21,15 @@ SNIPPET_TOKEN_COLUMNS = (
 
 
 def unique_snippets(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    """One row per snippet_id (retries are identical copies)."""
+    """One row per snippet_id.
+
+    A retry repeats the whole row, so removing identical rows (a hash
+    aggregate, combined map-side) leaves each snippet once.
+    """
     snippets = read_table(spark, data_dir, "snippets")
     if columns:
         snippets = snippets.select(*columns)
-    return spread(snippets.dropDuplicates(["snippet_id"]))
+    return spread(snippets.distinct())
 
 
 def snippet_tokens(snippets: DataFrame) -> DataFrame:
