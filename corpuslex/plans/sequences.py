@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from corpuslex.functions import grammar as G
 from corpuslex.operators.tokens import consecutive_pairs, tokenize
-from corpuslex.plans.snapshot import source_files
+from corpuslex.plans.snapshot import SNAPSHOT_TOKENS_SQL, source_files
 
 # Blank runs (LF included) as a first alternative: pieces then tile the whole
 # document, so two consecutive pieces are adjacent bytes on the same line.
@@ -141,3 +141,43 @@ def delimiter_balance(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("stray.line_no").alias("stray_line"),
         F.col("stray.col_no").alias("stray_col"),
     )
+
+
+# DuckDB SQL stating what the token-order queries return.  Tokens of each
+# file are numbered in scan order and joined with their successor.
+_TOKEN_CLASS_SQL = r"""CASE WHEN {p} IN ('int', 'char', 'if', 'else', 'while', 'for', 'do', 'return') THEN 'Keyword'
+         WHEN regexp_matches({p}, '^[A-Za-z_]') THEN 'Identifier'
+         WHEN regexp_full_match({p}, '[0-9]+') THEN 'Numeric Literal'
+         WHEN {p} IN ('+', '-', '=', '<', '>', '*', '/') THEN 'Operator'
+         WHEN {p} IN (';', ',', '(', ')', '{{', '}}', '[', ']') THEN 'Delimiter'
+         ELSE 'Invalid' END"""
+
+_PAIRS_SQL = SNAPSHOT_TOKENS_SQL + r""",
+ordered AS (
+  SELECT file_id,
+    unnest(regexp_extract_all(view, '[A-Za-z_][A-Za-z0-9_]*|[0-9]+(?:[A-Za-z_][^ \t\r\n]*)?|[-+=<>*/;,(){}\[\]]|[^ \t\r\n]+')) AS piece,
+    generate_subscripts(regexp_extract_all(view, '[A-Za-z_][A-Za-z0-9_]*|[0-9]+(?:[A-Za-z_][^ \t\r\n]*)?|[-+=<>*/;,(){}\[\]]|[^ \t\r\n]+'), 1) AS k
+  FROM views
+),
+token_pairs AS (
+  SELECT a.file_id, a.piece AS first, b.piece AS second,
+    """ + _TOKEN_CLASS_SQL.format(p="a.piece") + """ AS first_type,
+    """ + _TOKEN_CLASS_SQL.format(p="b.piece") + """ AS second_type
+  FROM ordered a JOIN ordered b ON a.file_id = b.file_id AND b.k = a.k + 1
+)
+"""
+
+TOKEN_TYPE_BIGRAMS_SQL = "WITH " + _PAIRS_SQL + r""",
+counts AS (SELECT first_type, second_type, count(*)::BIGINT AS pairs FROM token_pairs GROUP BY 1, 2)
+SELECT first_type, second_type, pairs, (pairs / sum(pairs) OVER (PARTITION BY first_type))::DOUBLE AS share FROM counts
+"""
+
+CALL_SITE_COUNTS_SQL = "WITH " + _PAIRS_SQL + r"""
+SELECT left(first, 256) AS lexeme, count(*)::BIGINT AS call_sites, count(DISTINCT file_id)::BIGINT AS files
+FROM token_pairs WHERE first_type = 'Identifier' AND second = '(' GROUP BY 1
+"""
+
+DECLARED_IDENTIFIERS_SQL = "WITH " + _PAIRS_SQL + r"""
+SELECT file_id, left(second, 256) AS lexeme, first AS declared_type, count(*)::BIGINT AS declarations
+FROM token_pairs WHERE first IN ('int', 'char') AND second_type = 'Identifier' GROUP BY 1, 2, 3
+"""

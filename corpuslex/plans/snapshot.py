@@ -327,3 +327,127 @@ KEYWORD_USAGE_BY_REPO_SQL = "WITH " + SNAPSHOT_TOKENS_SQL + r"""
 SELECT repo_id, piece AS keyword, count(*)::BIGINT AS occurrences, count(DISTINCT file_id)::BIGINT AS files
 FROM typed WHERE token_type = 'Keyword' GROUP BY repo_id, piece
 """
+
+# Positioned tokens: lines split on LF, pieces tiling each line (blank runs
+# first), byte columns from a running sum of piece lengths.
+SNAPSHOT_POSITIONED_SQL = SNAPSHOT_TOKENS_SQL + r""",
+lines AS (
+  SELECT file_id, repo_id, unnest(string_split(view, chr(10))) AS line,
+    generate_subscripts(string_split(view, chr(10)), 1) - 1 AS line_no
+  FROM views
+),
+line_pieces AS (
+  SELECT file_id, repo_id, line_no,
+    unnest(regexp_extract_all(line, '[ \t\r]+|[A-Za-z_][A-Za-z0-9_]*|[0-9]+(?:[A-Za-z_][^ \t\r\n]*)?|[-+=<>*/;,(){}\[\]]|[^ \t\r\n]+')) AS piece,
+    generate_subscripts(regexp_extract_all(line, '[ \t\r]+|[A-Za-z_][A-Za-z0-9_]*|[0-9]+(?:[A-Za-z_][^ \t\r\n]*)?|[-+=<>*/;,(){}\[\]]|[^ \t\r\n]+'), 1) AS k
+  FROM lines
+),
+columns AS (
+  SELECT file_id, repo_id, line_no::BIGINT AS line_no,
+    (sum(length(piece)) OVER (PARTITION BY file_id, line_no ORDER BY k) - length(piece))::BIGINT AS col_no,
+    piece
+  FROM line_pieces
+),
+positioned AS (
+  SELECT file_id, repo_id, line_no, col_no, piece, length(piece)::BIGINT AS byte_len,
+    CASE WHEN piece IN ('int', 'char', 'if', 'else', 'while', 'for', 'do', 'return') THEN 'Keyword'
+         WHEN regexp_matches(piece, '^[A-Za-z_]') THEN 'Identifier'
+         WHEN regexp_full_match(piece, '[0-9]+') THEN 'Numeric Literal'
+         WHEN piece IN ('+', '-', '=', '<', '>', '*', '/') THEN 'Operator'
+         WHEN piece IN (';', ',', '(', ')', '{', '}', '[', ']') THEN 'Delimiter'
+         ELSE 'Invalid' END AS token_type
+  FROM columns
+  WHERE NOT regexp_matches(piece, '^[ \t\r]')
+)
+"""
+
+LINE_TOKEN_COUNTS_SQL = "WITH " + SNAPSHOT_POSITIONED_SQL + r"""
+SELECT file_id, line_no, count(*)::BIGINT AS tokens, count_if(token_type = 'Invalid')::BIGINT AS invalid_tokens
+FROM positioned GROUP BY file_id, line_no
+"""
+
+LONGEST_TOKENS_TOP_SQL = "WITH " + SNAPSHOT_POSITIONED_SQL + r"""
+SELECT (row_number() OVER (ORDER BY byte_len DESC, file_id, line_no, col_no))::INTEGER AS rank,
+  file_id, line_no, col_no, token_type, byte_len, byte_len > 256 AS truncated
+FROM positioned ORDER BY byte_len DESC, file_id, line_no, col_no LIMIT 100
+"""
+
+NUMERIC_LITERALS_BEYOND_INT_SQL = "WITH " + SNAPSHOT_POSITIONED_SQL + r""",
+digits AS (
+  SELECT *, ltrim(piece, '0') AS sig FROM positioned WHERE token_type = 'Numeric Literal'
+)
+SELECT file_id, line_no, col_no, left(piece, 256) AS lexeme, byte_len, length(sig)::BIGINT AS significant_digits
+FROM digits WHERE length(sig) > 10 OR (length(sig) = 10 AND sig > '2147483647')
+"""
+
+FIND_IDENTIFIER_OCCURRENCES_SQL = "WITH " + SNAPSHOT_POSITIONED_SQL + r"""
+SELECT p.file_id, p.repo_id, s.path, p.line_no, p.col_no
+FROM positioned p JOIN source_files s ON p.file_id = s.file_id
+WHERE p.token_type = 'Identifier' AND p.piece = 'count'
+"""
+
+INVALID_FIRST_BYTE_HISTOGRAM_SQL = "WITH " + SNAPSHOT_TOKENS_SQL + r"""
+SELECT ord(left(piece, 1))::INTEGER AS first_byte, count(*)::BIGINT AS occurrences,
+  count(DISTINCT file_id)::BIGINT AS files
+FROM typed WHERE token_type = 'Invalid' GROUP BY 1
+"""
+
+INVALID_TOKEN_ORIGINS_SQL = "WITH " + SNAPSHOT_TOKENS_SQL + r""",
+inv AS (SELECT repo_id, ord(left(piece, 1)) AS b FROM typed WHERE token_type = 'Invalid')
+SELECT r.repo_id,
+  coalesce(count_if(b BETWEEN 48 AND 57), 0)::BIGINT AS digit_led,
+  coalesce(count_if(b >= 128), 0)::BIGINT AS non_ascii_led,
+  coalesce(count_if(b < 128 AND b NOT BETWEEN 48 AND 57), 0)::BIGINT AS other_led
+FROM (SELECT DISTINCT repo_id FROM source_files) r LEFT JOIN inv ON r.repo_id = inv.repo_id
+GROUP BY r.repo_id
+"""
+
+OVERSIZE_TOKENS_BY_REPO_SQL = "WITH " + SNAPSHOT_TOKENS_SQL + r"""
+SELECT repo_id, count(*)::BIGINT AS oversize_tokens, count(DISTINCT file_id)::BIGINT AS files,
+  max(byte_len)::BIGINT AS max_byte_len
+FROM typed WHERE byte_len > 256 GROUP BY repo_id
+"""
+
+TOKEN_COUNTS_BY_EXTENSION_SQL = "WITH docs AS (" + DOCUMENT_SUMMARY_SQL + r"""),
+named AS (SELECT *, regexp_extract(path, '([^/\\]*)$', 1) AS name FROM docs)
+SELECT lower(regexp_extract(name, '^.+\.([^.]*)$', 1)) AS extension, count(*)::BIGINT AS doc_count,
+  sum(total_tokens)::BIGINT AS total_tokens, sum(invalid_tokens)::BIGINT AS invalid_tokens,
+  sum(line_count)::BIGINT AS line_count
+FROM named GROUP BY 1
+"""
+
+SUMMARY_BY_TOPIC_SQL = "WITH docs AS (" + DOCUMENT_SUMMARY_SQL + r"""),
+topics AS (SELECT DISTINCT repo_id, unnest(topics) AS topic FROM repos)
+SELECT t.topic, count(DISTINCT d.repo_id)::BIGINT AS repos, count(*)::BIGINT AS doc_count,
+  sum(d.total_tokens)::BIGINT AS total_tokens, sum(d.invalid_tokens)::BIGINT AS invalid_tokens
+FROM topics t JOIN docs d ON t.repo_id = d.repo_id GROUP BY t.topic
+"""
+
+REPO_LEADERBOARD_SQL = "WITH docs AS (" + DOCUMENT_SUMMARY_SQL + r"""),
+per_repo AS (SELECT repo_id, sum(valid_tokens)::BIGINT AS valid_tokens, count(*)::BIGINT AS files FROM docs GROUP BY repo_id)
+SELECT (row_number() OVER (ORDER BY valid_tokens DESC, p.repo_id))::INTEGER AS rank, p.repo_id, r.name,
+  p.valid_tokens, p.files
+FROM per_repo p LEFT JOIN repos r ON p.repo_id = r.repo_id
+ORDER BY valid_tokens DESC, p.repo_id LIMIT 20
+"""
+
+TOKENLESS_FILES_SQL = "WITH docs AS (" + DOCUMENT_SUMMARY_SQL + r""")
+SELECT d.file_id, d.repo_id, d.path,
+  CASE WHEN s.content IS NULL THEN 'null' WHEN octet_length(s.content) = 0 THEN 'empty' ELSE 'blank' END AS reason,
+  d.line_count
+FROM docs d JOIN source_files s ON d.file_id = s.file_id WHERE d.total_tokens = 0
+"""
+
+WORST_FILES_BY_INVALID_SHARE_SQL = "WITH docs AS (" + DOCUMENT_SUMMARY_SQL + r"""),
+shares AS (SELECT *, (invalid_tokens / total_tokens)::DOUBLE AS invalid_share FROM docs WHERE total_tokens >= 20)
+SELECT (row_number() OVER (ORDER BY invalid_share DESC, invalid_tokens DESC, file_id))::INTEGER AS rank,
+  file_id, repo_id, path, total_tokens, invalid_tokens, invalid_share
+FROM shares ORDER BY invalid_share DESC, invalid_tokens DESC, file_id LIMIT 100
+"""
+
+CORPUS_SUMMARY_ROLLUP_SQL = "WITH docs AS (" + DOCUMENT_SUMMARY_SQL + r"""),
+owned AS (SELECT d.*, r.owner FROM docs d LEFT JOIN repos r ON d.repo_id = r.repo_id)
+SELECT CASE WHEN grouping(owner, repo_id) = 0 THEN 'repo' WHEN grouping(owner, repo_id) = 1 THEN 'owner' ELSE 'all' END AS level,
+  owner, repo_id, """ + _SUMMARY_ROLLUP_COLUMNS + r"""
+FROM owned GROUP BY ROLLUP (owner, repo_id)
+"""

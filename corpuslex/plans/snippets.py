@@ -82,3 +82,59 @@ def snippet_report_export(spark: SparkSession, data_dir: str, out_dir: str | Non
     out = out_dir or fresh_folder(spark, "snippet_reports")
     write_report(report, out, "snippet_id")
     return report
+
+
+# DuckDB SQL stating what the snippet queries return: each distinct snippet's
+# UTF-8 bytes, one character per byte, cut at the first NUL.
+_SNIPPET_TOKENS_SQL = r"""
+once AS (SELECT DISTINCT * FROM snippets),
+byte_chars AS (
+  SELECT snippet_id, client, submitted_at,
+    CASE WHEN text IS NULL OR text = '' THEN '' ELSE list_aggr(list_transform(range(0, octet_length(encode(text))),
+      lambda i: chr(('0x' || substr(hex(encode(text)), 2 * i + 1, 2))::INTEGER)), 'string_agg', '') END AS raw
+  FROM once
+),
+views AS (SELECT snippet_id, client, submitted_at, coalesce(split_part(raw, chr(0), 1), '') AS view FROM byte_chars),
+pieces AS (
+  SELECT snippet_id,
+    unnest(regexp_extract_all(view, '[A-Za-z_][A-Za-z0-9_]*|[0-9]+(?:[A-Za-z_][^ \t\r\n]*)?|[-+=<>*/;,(){}\[\]]|[^ \t\r\n]+')) AS piece
+  FROM views
+),
+typed AS (
+  SELECT snippet_id, piece, length(piece) AS byte_len,
+    CASE WHEN piece IN ('int', 'char', 'if', 'else', 'while', 'for', 'do', 'return') THEN 'Keyword'
+         WHEN regexp_matches(piece, '^[A-Za-z_]') THEN 'Identifier'
+         WHEN regexp_full_match(piece, '[0-9]+') THEN 'Numeric Literal'
+         WHEN piece IN ('+', '-', '=', '<', '>', '*', '/') THEN 'Operator'
+         WHEN piece IN (';', ',', '(', ')', '{', '}', '[', ']') THEN 'Delimiter'
+         ELSE 'Invalid' END AS token_type
+  FROM pieces
+),
+per_snippet AS (
+  SELECT v.snippet_id, v.client, v.submitted_at,
+    count(t.piece)::BIGINT AS total_tokens,
+    coalesce(count_if(t.token_type = 'Invalid'), 0)::BIGINT AS invalid_tokens,
+    coalesce(count_if(t.token_type = 'Keyword'), 0)::BIGINT AS keywords,
+    coalesce(count_if(t.token_type = 'Identifier'), 0)::BIGINT AS identifiers,
+    coalesce(count_if(t.token_type = 'Numeric Literal'), 0)::BIGINT AS numeric_literals,
+    coalesce(count_if(t.token_type = 'Operator'), 0)::BIGINT AS operators,
+    coalesce(count_if(t.token_type = 'Delimiter'), 0)::BIGINT AS delimiters,
+    (length(v.view) - length(replace(v.view, chr(10), '')) + 1)::BIGINT AS line_count,
+    coalesce(max(CASE WHEN t.token_type NOT IN ('Operator', 'Delimiter') THEN t.byte_len END), 0)::BIGINT AS longest_token
+  FROM views v LEFT JOIN typed t ON v.snippet_id = t.snippet_id
+  GROUP BY v.snippet_id, v.client, v.submitted_at, v.view
+)
+"""
+
+SNIPPET_SUMMARY_SQL = "WITH " + _SNIPPET_TOKENS_SQL + r"""
+SELECT snippet_id, client, total_tokens, (total_tokens - invalid_tokens)::BIGINT AS valid_tokens, invalid_tokens,
+  keywords, identifiers, numeric_literals, operators, delimiters, line_count, longest_token
+FROM per_snippet
+"""
+
+SNIPPET_CLIENT_DAILY_USAGE_SQL = "WITH " + _SNIPPET_TOKENS_SQL + r"""
+SELECT client, CAST(submitted_at AS DATE) AS day, count(*)::BIGINT AS snippets,
+  sum(total_tokens)::BIGINT AS total_tokens, sum(invalid_tokens)::BIGINT AS invalid_tokens,
+  CASE WHEN sum(total_tokens) > 0 THEN sum(invalid_tokens) / sum(total_tokens) END::DOUBLE AS invalid_share
+FROM per_snippet GROUP BY 1, 2
+"""
