@@ -235,15 +235,21 @@ def encoding_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 # DuckDB SQL stating what the snapshot queries return, over the tables
 # registered as views under their names.  Content bytes become one character
 # per byte (code points 0-255), cut at the first NUL, and are lexed with the
-# same token pattern.
+# same token pattern.  All-ASCII content decodes directly; other content is
+# rebuilt byte by byte.
 SNAPSHOT_TOKENS_SQL = r"""
+hexed AS (
+  SELECT file_id, repo_id, path, content, hex(content) AS h FROM source_files
+),
 byte_chars AS (
   SELECT file_id, repo_id, path,
-    CASE WHEN content IS NULL THEN '' ELSE list_aggr(list_transform(range(0, octet_length(content)),
-      lambda i: chr(('0x' || substr(hex(content), 2 * i + 1, 2))::INTEGER)), 'string_agg', '') END AS raw
-  FROM source_files
+    CASE WHEN content IS NULL THEN ''
+         WHEN length(try(decode(content))) = octet_length(content) THEN decode(content)
+         ELSE list_aggr(list_transform(range(0, octet_length(content)),
+      lambda i: chr(('0x' || substr(h, 2 * i + 1, 2))::INTEGER)), 'string_agg', '') END AS raw
+  FROM hexed
 ),
-views AS (
+views AS MATERIALIZED (
   SELECT file_id, repo_id, path, coalesce(split_part(raw, chr(0), 1), '') AS view FROM byte_chars
 ),
 pieces AS (

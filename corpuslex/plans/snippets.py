@@ -88,13 +88,18 @@ def snippet_report_export(spark: SparkSession, data_dir: str, out_dir: str | Non
 # UTF-8 bytes, one character per byte, cut at the first NUL.
 _SNIPPET_TOKENS_SQL = r"""
 once AS (SELECT DISTINCT * FROM snippets),
+hexed AS (
+  SELECT snippet_id, client, submitted_at, text, hex(encode(text)) AS h FROM once
+),
 byte_chars AS (
   SELECT snippet_id, client, submitted_at,
-    CASE WHEN text IS NULL OR text = '' THEN '' ELSE list_aggr(list_transform(range(0, octet_length(encode(text))),
-      lambda i: chr(('0x' || substr(hex(encode(text)), 2 * i + 1, 2))::INTEGER)), 'string_agg', '') END AS raw
-  FROM once
+    CASE WHEN text IS NULL OR text = '' THEN ''
+         WHEN length(text) = octet_length(encode(text)) THEN text
+         ELSE list_aggr(list_transform(range(0, octet_length(encode(text))),
+      lambda i: chr(('0x' || substr(h, 2 * i + 1, 2))::INTEGER)), 'string_agg', '') END AS raw
+  FROM hexed
 ),
-views AS (SELECT snippet_id, client, submitted_at, coalesce(split_part(raw, chr(0), 1), '') AS view FROM byte_chars),
+views AS MATERIALIZED (SELECT snippet_id, client, submitted_at, coalesce(split_part(raw, chr(0), 1), '') AS view FROM byte_chars),
 pieces AS (
   SELECT snippet_id,
     unnest(regexp_extract_all(view, '[A-Za-z_][A-Za-z0-9_]*|[0-9]+(?:[A-Za-z_][^ \t\r\n]*)?|[-+=<>*/;,(){}\[\]]|[^ \t\r\n]+')) AS piece
