@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from corpuslex.functions import grammar as G
-from corpuslex.operators.tokens import _as_list, content_view
+from corpuslex.operators.tokens import as_list, content_view
 
 # Measures of a summary block, in report order.
 COUNT_MEASURES = (
@@ -84,7 +84,7 @@ def summarize_documents(
     keep: Sequence[str] = (),
 ) -> DataFrame:
     """One summary row per document: ids, keep columns, then the ten measures."""
-    ids = _as_list(id_col)
+    ids = as_list(id_col)
     carried = [c for c in keep if c not in ids]
     exploded = exploded_pieces(corpus, ids, carried, text_col)
     # Carried columns and the line count depend on the document only, so they

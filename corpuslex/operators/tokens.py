@@ -33,7 +33,7 @@ from corpuslex.functions import grammar as G
 TOKEN_COLUMNS = ("line_no", "col_no", "token_type", "lexeme", "lexeme_bytes", "byte_len", "truncated")
 
 
-def _as_list(cols: str | Sequence[str]) -> list[str]:
+def as_list(cols: str | Sequence[str]) -> list[str]:
     return [cols] if isinstance(cols, str) else list(cols)
 
 
@@ -82,7 +82,7 @@ def tokenize(
     Documents with null, empty or blank content give no rows.  With
     ``with_piece`` the untruncated token text (byte view) is kept as ``piece``.
     """
-    ids = _as_list(id_col)
+    ids = as_list(id_col)
     carried = [c for c in keep if c not in ids]
     lines = corpus.select(
         *ids,
@@ -116,7 +116,7 @@ def token_sequence(
     Columns: ids, keep, token_index, token_type, piece (full token text in the
     byte view), byte_len, lexeme_bytes, lexeme.
     """
-    ids = _as_list(id_col)
+    ids = as_list(id_col)
     carried = [c for c in keep if c not in ids]
     exploded = corpus.select(
         *ids,

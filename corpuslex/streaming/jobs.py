@@ -29,7 +29,7 @@ from corpuslex.functions import grammar as G
 from corpuslex.operators import changes as C
 from corpuslex.operators.summary import SUMMARY_MEASURES, summarize_documents
 from corpuslex.operators.tokens import tokenize
-from corpuslex.sources.files import _empty_files, _local_path
+from corpuslex.sources.files import empty_files, local_path
 from corpuslex.streaming import versioned
 
 CHANGE_TOKEN_COLUMNS = (
@@ -243,12 +243,12 @@ def start_file_lex(
     )
     if glob:
         reader = reader.option("pathGlobFilter", glob)
-    files = reader.load(folder).select(_local_path(F.col("path")).alias("path"), F.col("content").alias("text"))
+    files = reader.load(folder).select(local_path(F.col("path")).alias("path"), F.col("content").alias("text"))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         previous = versioned.read_before(spark, table, batch_id)
         fresh = summarize_documents(batch, "path", "text").select(*FILE_SUMMARY_COLUMNS)
-        empty = _empty_files(spark, folder, glob)
+        empty = empty_files(spark, folder, glob)
         if empty:
             zero = spark.createDataFrame([(p, bytearray()) for p in empty], "path string, text binary")
             fresh = fresh.unionByName(summarize_documents(zero, "path", "text").select(*FILE_SUMMARY_COLUMNS))

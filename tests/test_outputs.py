@@ -133,17 +133,20 @@ def test_token_length_quantiles_within_bounds(spark, odd_dir):
             assert sum(x <= v for x in values) / n >= q - 0.01
 
 
-def test_file_kind_classifier_held_out(spark, small_dir):
-    labelled = learning.file_features(spark, small_dir).join(learning.file_labels(spark, small_dir), "file_id")
-    train, test = labelled.randomSplit([0.7, 0.3], seed=3)
+def test_file_kind_classifier_held_out(spark, data_root, small_dir):
+    big_dir = os.path.join(data_root, "sf0.1")
+    labelled = learning.file_features(spark, big_dir).join(learning.file_labels(spark, big_dir), "file_id")
+    held_out = F.pmod(F.xxhash64("file_id"), F.lit(10)) < 3
+    train, test = labelled.where(~held_out), labelled.where(held_out)
     model = Pipeline(stages=[
         StringIndexer(inputCol="label", outputCol="y", handleInvalid="keep"),
         VectorAssembler(inputCols=list(learning.FEATURES), outputCol="features"),
         RandomForestClassifier(labelCol="y", featuresCol="features", numTrees=60, maxDepth=10, seed=11),
     ]).fit(train)
     scored = model.transform(test).select("y", "prediction").collect()
-    accuracy = sum(r.y == r.prediction for r in scored) / max(1, len(scored))
-    assert accuracy >= 0.8
+    assert len(scored) >= 50
+    accuracy = sum(r.y == r.prediction for r in scored) / len(scored)
+    assert accuracy >= 0.85
     kinds = learning.file_kind_classifier(spark, small_dir)
     assert kinds.where(F.col("kind").isNull()).count() == 0
     assert kinds.count() == pq.read_metadata(os.path.join(small_dir, "source_files.parquet")).num_rows
