@@ -102,44 +102,69 @@ def adjacent_operator_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+# The token pattern with delimiters as a captured alternative: group 1 of
+# every match is the delimiter token, or empty for any other token.  A digit
+# run that runs into a letter or '_' falls through to the last alternative,
+# as in the plain pattern.
+_DELIMITER_CAPTURE_PATTERN = r"[A-Za-z_][A-Za-z0-9_]*|[0-9]+(?![0-9A-Za-z_])|([;,(){}\[\]])|[-+=<>*/]|[^ \t\r\n]+"
+
+# Walk of the brace sequence: depth, deepest depth, index of the first '}'
+# that takes the depth below zero (-1 if none), position in the sequence.
+_BRACE_WALK = """aggregate(braces, named_struct('d', 0, 'm', 0, 's', -1, 'i', 0),
+  (acc, b) -> named_struct(
+    'd', acc.d + if(b = '{', 1, -1),
+    'm', greatest(acc.m, acc.d + if(b = '{', 1, -1)),
+    's', if(acc.s < 0 AND acc.d + if(b = '{', 1, -1) < 0, acc.i, acc.s),
+    'i', acc.i + 1))"""
+
+
 def delimiter_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per file: net (), {} and [] counts, deepest brace nesting, first stray '}'.
 
-    Only Delimiter tokens count.  The running brace depth is a window over the
-    file's delimiter tokens in scan order; the window's partitioning by file
-    also serves the per-file aggregate that follows, so only delimiter tokens
-    are shuffled, once.
+    Only Delimiter tokens count.  Each file's delimiter tokens are extracted
+    in scan order with one regular expression and counted with
+    ``array_remove``; the brace depth is walked over the braces alone.  No
+    token is shuffled: only files that do have a stray '}' are lexed again
+    with positions to locate it.
     """
     files = source_files(spark, data_dir, "file_id", "content")
-    delims = (
-        tokenize(files, "file_id", "content")
-        .where(F.col("token_type") == G.DELIMITER)
-        .select("file_id", "line_no", "col_no", F.col("lexeme").alias("d"))
+    delims = F.array_remove(
+        F.regexp_extract_all(G.byte_view(F.col("content")), F.lit(_DELIMITER_CAPTURE_PATTERN), 1), ""
     )
-    step = F.when(F.col("d") == "{", 1).when(F.col("d") == "}", -1).otherwise(0)
-    running = Window.partitionBy("file_id").orderBy("line_no", "col_no").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    depth = delims.withColumn("depth", F.sum(step).over(running))
+    per_file = files.select("file_id", "content", delims.alias("d"))
 
-    def net(opener: str, closer: str) -> F.Column:
-        return F.sum(F.when(F.col("d") == opener, 1).when(F.col("d") == closer, -1).otherwise(0))
+    def count(token: str) -> F.Column:
+        return F.size("d") - F.size(F.array_remove("d", token))
 
-    per_file = depth.groupBy("file_id").agg(
-        net("(", ")").alias("paren_net"),
-        net("{", "}").alias("brace_net"),
-        net("[", "]").alias("bracket_net"),
-        F.max("depth").alias("max_depth"),
-        F.min(F.when(F.col("depth") < 0, F.struct("line_no", "col_no"))).alias("stray"),
-    )
-    return files.select("file_id").join(per_file, "file_id", "left").select(
+    braces = F.col("d")
+    for other in ("(", ")", "[", "]", ";", ","):
+        braces = F.array_remove(braces, other)
+    walked = per_file.select(
         "file_id",
-        F.coalesce("paren_net", F.lit(0)).cast("bigint").alias("paren_net"),
-        F.coalesce("brace_net", F.lit(0)).cast("bigint").alias("brace_net"),
-        F.coalesce("bracket_net", F.lit(0)).cast("bigint").alias("bracket_net"),
-        F.greatest(F.coalesce("max_depth", F.lit(0)), F.lit(0)).cast("bigint").alias("max_brace_depth"),
-        F.col("stray.line_no").alias("stray_line"),
-        F.col("stray.col_no").alias("stray_col"),
+        "content",
+        (count("(") - count(")")).cast("bigint").alias("paren_net"),
+        (count("{") - count("}")).cast("bigint").alias("brace_net"),
+        (count("[") - count("]")).cast("bigint").alias("bracket_net"),
+        braces.alias("braces"),
+    ).select("*", F.expr(_BRACE_WALK).alias("walk"))
+    stats = walked.select(
+        "file_id", "content", "paren_net", "brace_net", "bracket_net",
+        F.col("walk.m").cast("bigint").alias("max_brace_depth"),
+        F.col("walk.s").alias("stray_index"),
+    )
+    strays = stats.where(F.col("stray_index") >= 0)
+    brace_tokens = (
+        tokenize(strays, "file_id", "content", keep=["stray_index"])
+        .where((F.col("token_type") == G.DELIMITER) & F.col("lexeme").isin("{", "}"))
+    )
+    order = Window.partitionBy("file_id").orderBy("line_no", "col_no")
+    located = (
+        brace_tokens.withColumn("k", F.row_number().over(order) - 1)
+        .where(F.col("k") == F.col("stray_index"))
+        .select("file_id", F.col("line_no").alias("stray_line"), F.col("col_no").alias("stray_col"))
+    )
+    return stats.drop("content", "stray_index").join(located, "file_id", "left").select(
+        "file_id", "paren_net", "brace_net", "bracket_net", "max_brace_depth", "stray_line", "stray_col"
     )
 
 
