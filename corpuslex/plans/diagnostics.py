@@ -160,3 +160,23 @@ def line_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.lit(1)).cast("bigint").alias("tokens"),
         F.count_if(G.classify(F.col("piece")) == G.INVALID).cast("bigint").alias("invalid_tokens"),
     )
+
+
+def line_length_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per repository, lines counted by power-of-two length bucket, in bytes.
+
+    Lines are split on LF before the first NUL, as the lexer sees them.
+    ``bucket`` is the bit length of the line's byte length: 0 for an empty
+    line, b for lengths from 2^(b-1) to 2^b - 1.  Knowing where megabyte lines
+    sit helps size lexing tasks, since one document is one task.  Lines are
+    counted in the task that split them, so only one row per repository,
+    bucket and task is shuffled.
+    """
+    files = source_files(spark, data_dir, "repo_id", "content")
+    lines = files.select("repo_id", F.explode(F.split(G.byte_view(F.col("content")), "\n", -1)).alias("line"))
+    n = F.length("line").cast("bigint")
+    bucket = F.when(n == 0, F.lit(0)).otherwise(F.length(F.bin(n))).cast("int")
+    return lines.groupBy("repo_id", bucket.alias("bucket")).agg(
+        F.count(F.lit(1)).cast("bigint").alias("lines"),
+        F.max(n).cast("bigint").alias("max_line_bytes"),
+    )

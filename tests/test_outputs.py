@@ -170,3 +170,16 @@ def test_token_mix_outliers_against_brute_force(spark, odd_dir):
     assert [f for f, _ in got] == [fid for _, fid in dist]
     for (_, d), (neg, _) in zip(got, dist):
         assert math.isclose(d, -neg, abs_tol=1e-9)
+
+
+def test_line_length_profile(spark, odd_dir):
+    files = pq.read_table(os.path.join(odd_dir, "source_files.parquet")).to_pylist()
+    expected = defaultdict(lambda: [0, 0])
+    for f in files:
+        view = (f["content"] or b"").split(b"\x00", 1)[0]
+        for line in view.split(b"\n"):
+            key = (f["repo_id"], len(line).bit_length())
+            expected[key][0] += 1
+            expected[key][1] = max(expected[key][1], len(line))
+    got = {(r.repo_id, r.bucket): [r.lines, r.max_line_bytes] for r in diagnostics.line_length_profile(spark, odd_dir).collect()}
+    assert got == dict(expected)
