@@ -58,3 +58,14 @@ def checkpoint_root(spark: SparkSession) -> str:
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unused folder below the checkpoint root for one run of a job."""
     return os.path.join(checkpoint_root(spark), "corpuslex", purpose, uuid.uuid4().hex)
+
+
+def materialize(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` to a new shared folder and read it back.
+
+    Cuts the lineage, so a lost executor costs a read instead of a recomputation,
+    and gives later joins a known size.
+    """
+    folder = fresh_folder(df.sparkSession, purpose)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
