@@ -28,6 +28,8 @@ WEIGHTS = (3, 1, 2)
 SHARE = 1.5
 CAP = 2
 BINS = 4096
+#: Hashes tried for each source.
+DRAWS = 8
 
 
 def word_count(text: str) -> F.Column:
@@ -104,39 +106,42 @@ def solve_multipliers(
         state = stepped.drop("gap")
 
 
-def _priority(id_col: str, rate: F.Column) -> F.Column:
+def _priority(id_col: str, rate: F.Column, draw: str) -> F.Column:
     """Places documents from 0 to ``BINS``: the lower, the sooner one gets its rate rounded up."""
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit("copies"), F.col(id_col)), 11) / F.lit(float(2**53))
+    draw = F.shiftrightunsigned(F.xxhash64(F.col(draw), F.col(id_col)), 11) / F.lit(float(2**53))
     return F.floor((draw - (rate - F.floor(rate)) + 1) * F.lit(BINS / 2)).cast("int")
 
 
-def copies(id_col: str, size: F.Column, cap: float, tilt: float) -> F.Column:
-    """Whole copies of a document from its source's ``multiplier`` and ``cut``."""
-    rate = _tilted(F.col("multiplier"), size, cap, tilt)
-    rounded = F.floor(rate) + (_priority(id_col, rate) <= F.col("cut")).cast("int")
-    return F.when(F.col("multiplier").isNull(), F.lit(int(cap))).otherwise(rounded).cast("int")
+def copies(id_col: str, size: F.Column, plan: str, cap: int = CAP, tilt: float = 0.5) -> F.Column:
+    """Whole copies of a document by its source's plan, a struct of multiplier, draw and cut."""
+    rate = _tilted(F.col(f"{plan}.multiplier"), size, cap, tilt)
+    rounded = F.floor(rate) + (_priority(id_col, rate, f"{plan}.draw") <= F.col(f"{plan}.cut")).cast("int")
+    return F.when(F.col(f"{plan}.multiplier").isNull(), F.lit(int(cap))).otherwise(rounded).cast("int")
 
 
 def plan_mix(sized: DataFrame, id_col: str = "doc_id", cap: int = CAP, tilt: float = 0.5) -> DataFrame:
-    """(source, source_size, target, multiplier, cut), one row per source of (id, source, size)."""
+    """(source, source_size, target, multiplier, draw, cut), one row per source of (id, source, size)."""
     cells = materialize(sized.where("size > 0").groupBy("source", "size").agg(F.count(F.lit(1)).alias("docs")), "cells")
     sources = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
     solved = materialize(solve_multipliers(cells, source_targets(sources, cap=cap), cap, tilt), "solved")
     rate = _tilted(F.col("multiplier"), F.col("size"), cap, tilt)
     live = solved.where("multiplier is not null").select(F.col("source").alias("s"), "target", "multiplier")
-    binned = sized.join(live, same("source", "s")).groupBy("s", "target", _priority(id_col, rate).alias("bin")).agg(
+    drawn = sized.join(live, same("source", "s")).withColumn("draw", F.explode(F.array(*map(F.lit, range(DRAWS)))))
+    binned = drawn.groupBy("s", "target", "draw", _priority(id_col, rate, "draw").alias("bin")).agg(
         F.sum(F.col("size") * F.floor(rate)).alias("whole"), F.sum("size").alias("more")
     )
-    # At most BINS + 1 rows per source from here on.
-    upto = Window.partitionBy("s").orderBy("bin")
-    taken = F.sum("whole").over(Window.partitionBy("s")) + F.sum("more").over(upto)
-    steps = binned.select("s", "bin", F.abs(taken - F.col("target")).alias("off"), "more", (taken - F.col("target")).alias("over"))
-    # Before the first bin nothing is rounded up; that may be nearest too.
-    cuts = steps.groupBy("s").agg(
-        F.min_by("bin", F.struct("off", "bin")).alias("best"), F.min("off").alias("off"),
-        F.min("bin").alias("first_bin"), F.min_by(F.col("over") - F.col("more"), "bin").alias("none"),
-    ).select("s", F.when(F.abs("none") < F.col("off"), F.col("first_bin") - 1).otherwise(F.col("best")).alias("cut"))
-    return solved.join(cuts, same("source", "s"), "left").drop("s")
+    # At most BINS + 1 rows per source and draw from here on.
+    each = Window.partitionBy("s", "draw")
+    over = F.sum("whole").over(each) + F.sum("more").over(each.orderBy("bin")) - F.col("target")
+    # A cut lies after a bin or just before it.
+    cuts = binned.select("s", "draw", "bin", "more", over.alias("over")).select(
+        "s", "draw", F.explode(F.array(
+            F.struct(F.abs("over").alias("off"), F.col("bin").alias("cut")),
+            F.struct(F.abs(F.col("over") - F.col("more")).alias("off"), (F.col("bin") - 1).alias("cut")),
+        )).alias("at"),
+    )
+    best = cuts.groupBy("s").agg(F.min(F.struct("at.off", "draw", "at.cut")).alias("best")).select("s", "best.draw", "best.cut")
+    return solved.join(best, same("source", "s"), "left").drop("s")
 
 
 def mix_documents(
@@ -153,8 +158,10 @@ def mix_documents(
     sized = materialize(
         docs.select(F.col(id_col), word_count(text_col).alias("size"), F.col(source_col).alias("source")), "sizes"
     )
-    plan = materialize(plan_mix(sized, id_col, cap, tilt).withColumnRenamed("source", "s"), "mix-plan")
-    rows = sized.join(plan, same("source", "s")).withColumn("copies", copies(id_col, F.col("size"), cap, tilt))
+    solved = plan_mix(sized, id_col, cap, tilt)
+    plan = solved.select(F.col("source").alias("s"), "source_size", "target", F.struct("multiplier", "draw", "cut").alias("plan"))
+    rows = sized.join(materialize(plan, "mix-plan"), same("source", "s"))
+    rows = rows.withColumn("copies", copies(id_col, F.col("size"), "plan", cap, tilt))
     return rows.select(
         id_col, "size", "source", "source_size", "target", "copies", (F.col("copies") * F.col("size")).alias("taken")
     )
@@ -168,11 +175,9 @@ def repeat_by_mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     sized = materialize(
         docs.select(F.col(id_col), word_count(text_col).alias("size"), F.col(source_col).alias("source")), "sizes"
     )
-    plan = plan_mix(sized, id_col).select(F.struct("source", "multiplier", "cut").alias("__plan"))
+    plan = plan_mix(sized, id_col).select(F.struct("source", "multiplier", "draw", "cut").alias("__plan"))
     met = docs.join(materialize(plan, "mix-plan"), F.col(source_col).eqNullSafe(F.col("__plan.source")))
-    rate = _tilted(F.col("__plan.multiplier"), word_count(text_col), CAP, 0.5)
-    rounded = F.floor(rate) + (_priority(id_col, rate) <= F.col("__plan.cut")).cast("int")
-    times = F.when(F.col("__plan.multiplier").isNull(), F.lit(CAP)).otherwise(rounded).cast("int")
+    times = copies(id_col, word_count(text_col), "__plan")
     return met.select(*[docs[c] for c in docs.columns], F.explode(F.array_repeat(F.lit(0), times)).alias("__copy")).drop("__copy")
 
 
