@@ -30,7 +30,7 @@ BLOCK_SCHEMA = (
     "rules binary, expansions binary, sequence binary"
 )
 _CACHED_WORDS = 400_000
-_BINS = 20
+_BINS = 18
 
 
 def compress(ids: np.ndarray, sizes: np.ndarray, least: int = 24, step: int = 4) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -40,15 +40,18 @@ def compress(ids: np.ndarray, sizes: np.ndarray, least: int = 24, step: int = 4)
     frequent one; it ends when no pair occurs ``least`` times.  Pairs never
     cross from one document into the next, so every document starts at a symbol.
     """
-    seq = ids.astype(np.uint64)
+    seq = ids.astype(np.uint32)
     opens = np.zeros(len(seq) + 1, bool)
     opens[np.cumsum(sizes) - sizes] = True
     opens = opens[: len(seq)]
     rules, lengths = [np.empty((0, 2), np.int32)], [np.empty(0, np.int64)]
     made, level = 0, None
     while len(seq) > 1:
-        pairs = (seq[:-1] << np.uint64(32)) | seq[1:]
-        slots = ((pairs * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - _BINS)).astype(np.int64)
+        mixed = seq[:-1] * np.uint32(0x9E3779B1)
+        mixed ^= mixed >> np.uint32(15)
+        mixed += seq[1:]
+        mixed *= np.uint32(0x85EBCA77)
+        slots = (mixed >> np.uint32(32 - _BINS)).astype(np.int64)
         slots[opens[1:]] = 1 << _BINS
         counts = np.bincount(slots, minlength=(1 << _BINS) + 1)
         counts[-1] = 0
@@ -56,7 +59,8 @@ def compress(ids: np.ndarray, sizes: np.ndarray, least: int = 24, step: int = 4)
         if level < least:
             break
         at = np.flatnonzero((counts >= max(least, level // step))[slots])
-        found, which, times = np.unique(pairs[at], return_inverse=True, return_counts=True)
+        pairs = (seq[at].astype(np.uint64) << np.uint64(32)) | seq[at + 1]
+        found, which, times = np.unique(pairs, return_inverse=True, return_counts=True)
         frequent = times >= max(least, level // step)
         if not frequent.any():  # the slots were full of rarer pairs
             if level // step <= least:
@@ -76,7 +80,7 @@ def compress(ids: np.ndarray, sizes: np.ndarray, least: int = 24, step: int = 4)
         rules.append(new)
         lengths.append(part.sum(1))
         made += len(new)
-        seq[at] = symbol.astype(np.uint64)
+        seq[at] = symbol.astype(np.uint32)
         stay = np.ones(len(seq), bool)
         stay[at + 1] = False
         seq, opens = seq[stay], opens[stay]
@@ -103,8 +107,8 @@ def expand(rules: np.ndarray, lengths: np.ndarray, sequence: np.ndarray, start:
 class WordEncoder:
     """Token ids of texts, encoding each distinct word once.
 
-    Correct for tokenizers whose tokens never contain or depend on white space,
-    such as those that split at it and drop it.
+    Correct for tokenizers that ignore case, drop white space, and never join
+    letters with what is neither letter nor digit.
     """
 
     def __init__(self, definition: str):
@@ -112,17 +116,24 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
+        # Words met lately; when these are many, they replace the older ones.
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """(ids of all texts in a row, number of ids of each text); null is empty."""
-        spaced = pc.replace_substring(pc.fill_null(texts, ""), "\n", " ")
+        # Case and a full stop or comma after a letter make no other tokens, only more distinct words.
+        spaced = pc.replace_substring(pc.ascii_lower(pc.fill_null(texts, "")), "\n", " ")
+        spaced = pc.replace_substring_regex(spaced, r"([a-z])([.,](?: |$))", r"\1 \2")
         words = pc.split_pattern(spaced, " ")
         counts = pc.list_value_length(words).to_numpy(zero_copy_only=False)
         coded = pc.dictionary_encode(words.flatten())
         distinct = coded.dictionary.to_pylist()
         if len(self.known) > _CACHED_WORDS:
-            self.known.clear()
+            self.known, self.older = {}, self.known
+        for word in distinct:
+            if word not in self.known and word in self.older:
+                self.known[word] = self.older[word]
         new = [w for w in distinct if w not in self.known]
         for k in range(0, len(new), 10_000):
             part = new[k : k + 10_000]
