@@ -40,6 +40,8 @@ MARGIN = 0.12
 BLOCK = 256
 
 _EMPTY = np.uint32(0xFFFFFFFF)
+#: Where each range of hashes begins.
+_CELLS = np.arange(SAMPLE, dtype=np.uint64) << np.uint64(57)
 
 
 def runs_needed(threshold: float = THRESHOLD, levels: int = LEVELS, recall: float = RECALL) -> int:
@@ -67,8 +69,9 @@ def sample(found: np.ndarray) -> np.ndarray:
     """One token per range of hashes, the lowest; an empty range borrows from the next one that has any."""
     out = np.full(SAMPLE, _EMPTY)
     if len(found):
-        cell = (found >> np.uint64(57)).astype(np.int64)
-        cells, first = np.unique(cell, return_index=True)
+        bounds = np.searchsorted(found, _CELLS)
+        cells = np.flatnonzero(np.diff(bounds, append=len(found)))
+        first = bounds[cells]
         at = np.searchsorted(cells, np.arange(SAMPLE)) % len(cells)
         away = (cells[at] - np.arange(SAMPLE)) % SAMPLE
         out = (T.mix(found[first][at] + away.astype(np.uint64)) >> np.uint64(32)).astype(np.uint32)
@@ -95,22 +98,28 @@ def _signer(runs: int, threshold: float) -> Callable:
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            out = []
+            ids, keys, taken = [], [], []
             for value, text in zip(batch.column("id").to_pylist(), T.texts(batch, "text"), strict=True):
                 found = shingles(text)
-                if value is None or not len(found):
-                    continue
-                taken = sample(found)
-                paths = roots
-                for _ in range(FIRST_LEVELS):
-                    _, paths = extend(paths, np.broadcast_to(taken, (len(paths), SAMPLE)), threshold)
-                out.append({
-                    "id": value, "key_a": int(np.bitwise_xor.reduce(found).view(np.int64)),
-                    "key_b": int(T.mix(found).sum().view(np.int64)), "sample": taken.tobytes(), "paths": paths.view(np.int64),
-                })
-            yield pa.RecordBatch.from_pylist(out, schema=pa.schema({
-                "id": pa.int64(), "key_a": pa.int64(), "key_b": pa.int64(), "sample": pa.binary(), "paths": pa.list_(pa.int64())
-            }))
+                if value is not None and len(found):
+                    ids.append(value)
+                    keys.append((np.bitwise_xor.reduce(found), T.mix(found).sum()))
+                    taken.append(sample(found))
+            if not ids:
+                continue
+            samples, owner = np.stack(taken), np.repeat(np.arange(len(ids)), runs)
+            paths = np.tile(roots, len(ids))
+            for _ in range(FIRST_LEVELS):
+                rows, paths = extend(paths, samples[owner], threshold)
+                owner = owner[rows]
+            order = np.argsort(owner, kind="stable")
+            ends = np.concatenate([[0], np.cumsum(np.bincount(owner, minlength=len(ids)))])
+            keys = np.array(keys, np.uint64).view(np.int64)
+            yield pa.RecordBatch.from_pydict({
+                "id": pa.array(ids, pa.int64()), "key_a": pa.array(keys[:, 0]), "key_b": pa.array(keys[:, 1]),
+                "sample": pa.array([s.tobytes() for s in taken], pa.binary()),
+                "paths": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(paths[order].view(np.int64))),
+            })
 
     return sign
 
