@@ -8,6 +8,8 @@ aggregates over them.
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -107,7 +109,7 @@ def file_extension(path: F.Column) -> F.Column:
     """
     name = F.regexp_extract(path, r"([^/\\]*)$", 1)
     ext = F.regexp_extract(name, r"^.+\.([^.]*)$", 1)
-    return F.lower(ext)
+    return F.translate(ext, string.ascii_uppercase, string.ascii_lowercase)
 
 
 def token_counts_by_extension(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -416,7 +418,7 @@ FROM typed WHERE byte_len > 256 GROUP BY repo_id
 
 TOKEN_COUNTS_BY_EXTENSION_SQL = "WITH docs AS (" + DOCUMENT_SUMMARY_SQL + r"""),
 named AS (SELECT *, regexp_extract(path, '([^/\\]*)$', 1) AS name FROM docs)
-SELECT lower(regexp_extract(name, '^.+\.([^.]*)$', 1)) AS extension, count(*)::BIGINT AS doc_count,
+SELECT translate(regexp_extract(name, '^.+\.([^.]*)$', 1), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS extension, count(*)::BIGINT AS doc_count,
   sum(total_tokens)::BIGINT AS total_tokens, sum(invalid_tokens)::BIGINT AS invalid_tokens,
   sum(line_count)::BIGINT AS line_count
 FROM named GROUP BY 1

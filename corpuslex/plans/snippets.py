@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corpuslex.functions import grammar as G
+from corpuslex.functions.times import utc_date
 from corpuslex.operators.report import render_report, write_report
 from corpuslex.operators.summary import SUMMARY_MEASURES, summarize_documents
 from corpuslex.operators.tokens import tokenize
@@ -62,7 +63,7 @@ def snippet_client_daily_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     view = G.utf8_byte_view(F.col("text"))
     per_snippet = snippets.select(
         "client",
-        F.to_date("submitted_at").alias("day"),
+        utc_date("submitted_at").alias("day"),
         G.token_count(view).alias("t"),
         G.invalid_count(view).alias("x"),
     )

@@ -56,7 +56,7 @@ def start_change_tokens(
     changes: DataFrame, sink: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
     """Append the tokens of every accepted add or modify change, each change_id once."""
-    judged = C.judged_changes(changes)
+    judged = C.judge(changes.dropDuplicates(["change_id"]))
     good = judged.where(F.col("reason").isNull() & F.col("op").isin(*C.CONTENT_OPS))
     tokens = tokenize(good, "change_id", "content", keep=["repo_id", "path"]).select(*CHANGE_TOKEN_COLUMNS)
     return _start(tokens, sink, checkpoint, available_now)
@@ -173,10 +173,10 @@ def snippet_window_rows(snippets: DataFrame, window: str = "10 minutes", latenes
 
     A snippet is late when it arrives ``lateness`` or more after its window
     closes.  Copies of a retried snippet are identical, arrival time included,
-    so deduplicating on (snippet_id, received_at) under a watermark on the
-    arrival time removes them while letting Spark drop old keys from state.
+    so the first copy settles whether a snippet counts.  Ids stay in state for
+    good: a watermark would drop snippets that arrive far behind the newest.
     """
-    once = snippets.withWatermark("received_at", "6 hours").dropDuplicates(["snippet_id", "received_at"])
+    once = snippets.dropDuplicates(["snippet_id"])
     w = F.window("submitted_at", window)
     view = G.utf8_byte_view(F.col("text"))
     rows = once.select(
