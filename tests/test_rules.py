@@ -12,13 +12,13 @@ K, I, N, O, D, X = "Keyword", "Identifier", "Numeric Literal", "Operator", "Deli
 CASES = [
     (b"", []),
     (b"  \t\r\n ", []),
-    (b"123abc ", [(X, b"123abc", 0, 0)]),
-    (b"int x = 10;", [(K, b"int", 0, 0), (I, b"x", 0, 4), (O, b"=", 0, 6), (N, b"10", 0, 8), (D, b";", 0, 10)]),
-    (b"int\nx", [(K, b"int", 0, 0), (I, b"x", 1, 0)]),
-    (b"  int", [(K, b"int", 0, 2)]),
-    (b"^^ ", [(X, b"^^", 0, 0)]),
-    (b"^ int", [(X, b"^", 0, 0), (K, b"int", 0, 2)]),
-    (b"(){+}", [(D, b"(", 0, 0), (D, b")", 0, 1), (D, b"{", 0, 2), (O, b"+", 0, 3), (D, b"}", 0, 4)]),
+    (b"9lives\t", [(X, b"9lives", 0, 0)]),
+    (b"char rank<70,", [(K, b"char", 0, 0), (I, b"rank", 0, 5), (O, b"<", 0, 9), (N, b"70", 0, 10), (D, b",", 0, 12)]),
+    (b"return\n\nsum_2", [(K, b"return", 0, 0), (I, b"sum_2", 2, 0)]),
+    (b"\t\t\twhile", [(K, b"while", 0, 3)]),
+    (b"@home@\n", [(X, b"@home@", 0, 0)]),
+    (b"~ else ~", [(X, b"~", 0, 0), (K, b"else", 0, 2), (X, b"~", 0, 7)]),
+    (b"[*]/{", [(D, b"[", 0, 0), (O, b"*", 0, 1), (D, b"]", 0, 2), (O, b"/", 0, 3), (D, b"{", 0, 4)]),
     (b"interface", [(I, b"interface", 0, 0)]),
     (b"INT While", [(I, b"INT", 0, 0), (I, b"While", 0, 4)]),
     (b"a\x0cb c", [(I, b"a", 0, 0), (X, b"\x0cb", 0, 1), (I, b"c", 0, 4)]),
@@ -78,8 +78,8 @@ def test_summary_of_assignment(spark):
         (b"", 1, 0, 0),
         (None, 1, 0, 0),
         (b"\n", 2, 0, 0),
-        (b"a\nb\nc", 3, 1, 3),
-        (b"a longIdentifier b", 1, 14, 3),
+        (b"do\n4\n\nrow", 4, 3, 3),
+        (b"if wide_column_name 1", 1, 16, 3),
         (b"+;", 1, 0, 2),
         (b"a\x00\nb\n\n", 1, 1, 1),
         (b"a\r\rb", 1, 1, 2),
