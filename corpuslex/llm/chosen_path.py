@@ -36,8 +36,9 @@ FIRST_LEVELS = 2
 SMALL = 64
 #: How far below the threshold a similarity estimated from samples may lie: over three standard deviations.
 MARGIN = 0.12
-#: Sets per block of the exact comparison.
-BLOCK = 256
+#: Sets, and shingles in them, that a block of the exact comparison holds on average at most.
+BLOCK = 1024
+BLOCK_SHINGLES = 1 << 19
 
 _EMPTY = np.uint32(0xFFFFFFFF)
 #: Where each range of hashes begins.
@@ -98,13 +99,14 @@ def _signer(runs: int, threshold: float) -> Callable:
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, keys, taken = [], [], []
+            ids, keys, taken, counts = [], [], [], []
             for value, text in zip(batch.column("id").to_pylist(), T.texts(batch, "text"), strict=True):
                 found = shingles(text)
                 if value is not None and len(found):
                     ids.append(value)
                     keys.append((np.bitwise_xor.reduce(found), T.mix(found).sum()))
                     taken.append(sample(found))
+                    counts.append(len(found))
             if not ids:
                 continue
             samples, owner = np.stack(taken), np.repeat(np.arange(len(ids)), runs)
@@ -117,7 +119,7 @@ def _signer(runs: int, threshold: float) -> Callable:
             keys = np.array(keys, np.uint64).view(np.int64)
             yield pa.RecordBatch.from_pydict({
                 "id": pa.array(ids, pa.int64()), "key_a": pa.array(keys[:, 0]), "key_b": pa.array(keys[:, 1]),
-                "sample": pa.array([s.tobytes() for s in taken], pa.binary()),
+                "sample": pa.array([s.tobytes() for s in taken], pa.binary()), "size": pa.array(counts, pa.int64()),
                 "paths": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(paths[order].view(np.int64))),
             })
 
@@ -218,8 +220,8 @@ def candidate_links(sets: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     return materialize(reduce(DataFrame.union, links).distinct(), "links")
 
 
-def common_shingles(sets: list[np.ndarray]) -> np.ndarray:
-    """How many shingles each two sets share."""
+def common_shingles(sets: list[np.ndarray], left: int | None = None) -> np.ndarray:
+    """How many shingles each two sets share: the first ``left`` sets with the others, or all with all."""
     sizes = [len(s) for s in sets]
     _, which, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
     owner = np.repeat(np.arange(len(sets)), sizes)
@@ -227,13 +229,14 @@ def common_shingles(sets: list[np.ndarray]) -> np.ndarray:
     column = (np.cumsum(times > 1) - 1)[which[shared]]
     order = np.argsort(column, kind="stable")
     column, owner = column[order], owner[shared][order]
-    total = np.zeros((len(sets), len(sets)), np.float32)
+    above, below = (slice(None), slice(None)) if left is None else (slice(left), slice(left, None))
+    total = np.zeros((len(sets[above]), len(sets[below])), np.float32)
     width = 4096
     bounds = np.searchsorted(column, np.arange(0, (column[-1] if len(column) else 0) + width + 1, width))
     for k, (a, b) in enumerate(zip(bounds[:-1], bounds[1:], strict=True)):
         held = np.zeros((len(sets), width), np.float32)
         held[owner[a:b], column[a:b] - k * width] = 1
-        total += held @ held.T
+        total += held[above] @ held[below].T
     return total
 
 
@@ -241,15 +244,21 @@ def _exact_links(threshold: float) -> Callable:
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in by_group(batches, ["component", "a", "b"]):
             _, once = np.unique(group["set_id"].to_numpy(), return_index=True)  # an id may be repeated
+            once = once[np.argsort(group["block"].to_numpy()[once], kind="stable")]
             group = group.take(pa.array(once))
             ids, block = group["set_id"].to_numpy(), group["block"].to_numpy()
             sets = [shingles(t) for t in group["text"].cast(pa.binary()).to_pylist()]
             sizes = np.array([len(s) for s in sets])
-            common = common_shingles(sets)
-            linked = common >= threshold * (sizes[:, None] + sizes - common) - 1e-6
-            np.fill_diagonal(linked, False)
-            if group["a"][0] != group["b"][0]:  # pairs within one block are counted where it meets itself
-                linked &= block[:, None] != block
+            if group["a"][0] == group["b"][0]:
+                common = common_shingles(sets)
+                linked = common >= threshold * (sizes[:, None] + sizes - common) - 1e-6
+                np.fill_diagonal(linked, False)
+            else:  # pairs within one block are counted where it meets itself
+                left = int((block == block[0]).sum()) if block[0] != block[-1] else len(ids)
+                common = common_shingles(sets, left)
+                linked = np.zeros((len(ids), len(ids)), bool)
+                linked[:left, left:] = common >= threshold * (sizes[:left, None] + sizes[left:] - common) - 1e-6
+                linked |= linked.T
             label = _together(linked)
             yield pa.RecordBatch.from_pydict({"u": pa.array(ids), "v": pa.array(ids[label]), "n": pa.array(linked.sum(1))})
 
@@ -259,11 +268,13 @@ def _exact_links(threshold: float) -> Callable:
 def exact_links(docs: DataFrame, groups: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """(u, v, n): set u has n similar sets in one pair of blocks, and is connected with v there.
 
-    ``groups`` holds (id, component) and ``docs`` (id, text).  A group is dealt
-    into blocks, and every pair of its blocks is one piece of work.
+    ``groups`` holds (id, component, size), where size is the number of shingles,
+    and ``docs`` (id, text).  A group is dealt into blocks that fit a task's
+    memory, and every pair of its blocks is one piece of work.
     """
-    sizes = materialize(groups.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks")), "group-sizes")
-    placed = groups.join(sizes, "component").withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
+    blocks = F.ceil(F.greatest(F.count(F.lit(1)) / BLOCK, F.sum("size") / BLOCK_SHINGLES)).cast("int")
+    sizes = materialize(groups.groupBy("component").agg(blocks.alias("blocks")), "group-sizes")
+    placed = groups.drop("size").join(sizes, "component").withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
     met = placed.join(docs, "id").withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     work = met.select(
         "component", F.least("block", "other").alias("a"), F.greatest("block", "other").alias("b"), "block",
@@ -284,7 +295,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """
     texts = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text"))
     signed = materialize(
-        texts.mapInArrow(_signer(runs_needed(threshold), threshold), "id bigint, key_a bigint, key_b bigint, sample binary, paths array<bigint>"),
+        texts.mapInArrow(_signer(runs_needed(threshold), threshold), "id bigint, key_a bigint, key_b bigint, sample binary, size bigint, paths array<bigint>"),
         "signed",
     )
     ids = signed.groupBy("id").agg(F.min(F.struct("key_a", "key_b")).alias("key"))
@@ -293,10 +304,11 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     members = keyed.join(firsts, ["key_a", "key_b"]).select("id", "set_id")
     sets = materialize(
         signed.join(firsts.withColumnRenamed("set_id", "id"), ["id", "key_a", "key_b"]).dropDuplicates(["id"])
-        .select(F.col("id").alias("set_id"), "sample", "paths"),
+        .select(F.col("id").alias("set_id"), "sample", "size", "paths"),
         "samples",
     )
-    groups = connected_components(candidate_links(sets, threshold))
+    linked = connected_components(candidate_links(sets, threshold))
+    groups = materialize(linked.join(sets.select(F.col("set_id").alias("id"), "size"), "id"), "groups")
     compared = materialize(exact_links(texts, groups, threshold), "exact-links")
     links = compared.groupBy("u").agg(F.sum("n").alias("n_links"))
     classes = connected_components(compared.where("u <> v").select("u", "v"))

@@ -126,7 +126,9 @@ def test_pieces_decode_to_the_text_and_split_best():
         assert sum(scores[i] for i in split) == pytest.approx(best("▁" + word))
 
 
-def test_near_duplicates_match_all_pairs(spark, odd_docs, no_docs):
+@pytest.mark.parametrize("block", [chosen_path.BLOCK, 6])
+def test_near_duplicates_match_all_pairs(spark, odd_docs, no_docs, monkeypatch, block):
+    monkeypatch.setattr(chosen_path, "BLOCK", block)
     base = [sentence(k, 120).split() for k in range(6)]
     texts = {}
     for k in range(90):
