@@ -91,7 +91,8 @@ def adjacent_operator_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Two-character operator spellings (==, <=, ->, ++) split into two Operator tokens."""
     files = source_files(spark, data_dir, "file_id", "content")
     pieces = F.regexp_extract_all(G.byte_view(F.col("content")), F.lit(_TILING_PATTERN), 0)
-    pairs = files.select("file_id", F.explode(consecutive_pairs(pieces)).alias("p"))
+    arrays = files.select("file_id", pieces.alias("pieces"))
+    pairs = arrays.select("file_id", F.explode(consecutive_pairs(F.col("pieces"))).alias("p"))
     ops = pairs.where(F.col("p.first").isin(*G.OPERATORS) & F.col("p.second").isin(*G.OPERATORS))
     per_file = ops.groupBy(F.concat("p.first", "p.second").alias("pair"), "file_id").agg(
         F.count(F.lit(1)).alias("n")

@@ -14,7 +14,7 @@ from corpuslex.functions.times import utc_date
 from corpuslex.operators.report import render_report, write_report
 from corpuslex.operators.summary import SUMMARY_MEASURES, summarize_documents
 from corpuslex.operators.tokens import tokenize
-from corpuslex.sources.tables import fresh_folder, read_table, spread
+from corpuslex.sources.tables import fresh_folder, read_table
 
 SNIPPET_TOKEN_COLUMNS = (
     "snippet_id", "client", "line_no", "col_no", "token_type", "lexeme", "byte_len", "truncated",
@@ -30,7 +30,7 @@ def unique_snippets(spark: SparkSession, data_dir: str, *columns: str) -> DataFr
     snippets = read_table(spark, data_dir, "snippets")
     if columns:
         snippets = snippets.select(*columns)
-    return spread(snippets.distinct())
+    return snippets.distinct()
 
 
 def snippet_tokens(snippets: DataFrame) -> DataFrame:

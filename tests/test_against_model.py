@@ -12,9 +12,10 @@ import pyarrow.parquet as pq
 import pytest
 
 import lexer_model as M
+from corpuslex.operators.changes import accepted_changes
 from corpuslex.operators.summary import summarize_documents
 from corpuslex.operators.tokens import token_sequence, tokenize
-from corpuslex.plans import diagnostics, sequences, snapshot, vocabulary
+from corpuslex.plans import changes, diagnostics, sequences, snapshot, vocabulary
 
 ALPHABET = b"ab_Z09 \t\r\n+-=<>*/;,(){}[]#.\"!\x0c\x00\xc3\xa9\xff"
 
@@ -104,6 +105,49 @@ def test_document_summary_and_totals(spark, odd_dir, odd_files):
     assert sum(r.doc_count for r in by_repo.values()) == len(odd_files)
 
 
+def test_invalid_and_oversize_tokens(spark, odd_dir, odd_tokens):
+    def found(rows):
+        return Counter((r.file_id, r.line_no, r.col_no, bytes(r.lexeme_bytes), r.byte_len) for r in rows.collect())
+
+    invalid = Counter((f, l, c, t[:256], len(t)) for f, _, l, c, k, t in odd_tokens if k == "Invalid")
+    oversize = Counter((f, l, c, t[:256], len(t)) for f, _, l, c, _, t in odd_tokens if len(t) > 256)
+    assert invalid and oversize
+    assert found(snapshot.snapshot_invalid_tokens(spark, odd_dir)) == invalid
+    assert found(snapshot.snapshot_oversize_tokens(spark, odd_dir)) == oversize
+
+
+def test_most_frequent_invalid_lexemes(spark, odd_dir, odd_tokens):
+    occurrences, files = Counter(), defaultdict(set)
+    for f, _, _, _, kind, tok in odd_tokens:
+        if kind == "Invalid":
+            occurrences[tok[:256]] += 1
+            files[tok[:256]].add(f)
+    top = sorted(occurrences, key=lambda t: (-occurrences[t], t))[:50]
+    got = sorted(diagnostics.invalid_lexeme_top(spark, odd_dir).collect())
+    assert [(r.rank, bytes(r.lexeme_bytes), r.occurrences, r.files) for r in got] == [
+        (k, t, occurrences[t], len(files[t])) for k, t in enumerate(top, 1)
+    ]
+
+
+def test_identifier_postings(spark, odd_dir, odd_tokens):
+    uses = defaultdict(list)
+    for f, _, _, _, kind, tok in odd_tokens:
+        if kind == "Identifier":
+            uses[tok[:256].decode()].append(f)
+    got = {r.lexeme: (r.occurrences, r.files) for r in vocabulary.identifier_postings(spark, odd_dir).collect()}
+    assert got == {k: (len(v), sorted(set(v))) for k, v in uses.items()}
+
+
+def test_daily_change_volume(spark, odd_dir):
+    days = defaultdict(Counter)
+    accepted = accepted_changes(changes.feed(spark, odd_dir)).selectExpr("string(date(committed_at)) as day", "op", "content")
+    for r in accepted.collect():
+        tokens = 0 if r.op == "delete" else len(list(M.lex(r.content and bytes(r.content))))
+        days[r.day].update({"changes": 1, r.op: 1, "tokens": tokens})
+    got = {str(r.day): (r.changes, r.adds, r.modifies, r.deletes, r.tokens) for r in changes.daily_change_volume(spark, odd_dir).collect()}
+    assert got == {d: tuple(n[k] for k in ("changes", "add", "modify", "delete", "tokens")) for d, n in days.items()}
+
+
 def test_identifier_frequency(spark, odd_dir, odd_tokens):
     occ, files, repos = Counter(), defaultdict(set), defaultdict(set)
     for f, r, _, _, kind, tok in odd_tokens:
