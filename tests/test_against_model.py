@@ -4,6 +4,7 @@ Inputs are random byte strings built here and the small tables with odd rows
 (nulls, empty and blank content, repeated rows and keys).
 """
 
+import math
 import os
 import random
 from collections import Counter, defaultdict
@@ -15,7 +16,7 @@ import lexer_model as M
 from corpuslex.operators.changes import accepted_changes
 from corpuslex.operators.summary import summarize_documents
 from corpuslex.operators.tokens import token_sequence, tokenize
-from corpuslex.plans import changes, diagnostics, sequences, snapshot, vocabulary
+from corpuslex.plans import changes, diagnostics, learning, reports, sequences, snapshot, vocabulary
 
 ALPHABET = b"ab_Z09 \t\r\n+-=<>*/;,(){}[]#.\"!\x0c\x00\xc3\xa9\xff"
 
@@ -138,6 +139,55 @@ def test_identifier_postings(spark, odd_dir, odd_tokens):
     assert got == {k: (len(v), sorted(set(v))) for k, v in uses.items()}
 
 
+def test_identifier_tfidf(spark, odd_dir, odd_files, odd_tokens):
+    counts = Counter((f, tok[:256].decode()) for f, _, _, _, kind, tok in odd_tokens if kind == "Identifier")
+    totals, holders = Counter(), Counter(lexeme for _, lexeme in counts)
+    for (f, _), n in counts.items():
+        totals[f] += n
+    got = {(r.file_id, r.lexeme): (r.tf, r.idf, r.tfidf) for r in vocabulary.identifier_tfidf(spark, odd_dir).collect()}
+    assert got.keys() == counts.keys()
+    for (f, lexeme), n in counts.items():
+        tf, idf = n / totals[f], math.log(len(odd_files) / holders[lexeme])
+        assert got[f, lexeme] == pytest.approx((tf, idf, tf * idf))
+
+
+def test_most_frequent_lexeme_pairs(spark, odd_dir, odd_files):
+    pairs = Counter()
+    for f in odd_files:
+        tokens = list(M.lex(f["content"]))
+        for (_, _, one, a), (_, _, two, b) in zip(tokens, tokens[1:], strict=False):
+            if "Invalid" not in (one, two):
+                pairs[a[:256].decode(), b[:256].decode()] += 1
+    top = sorted(pairs, key=lambda p: (-pairs[p], p))[:100]
+    got = sorted(sequences.lexeme_bigrams_top(spark, odd_dir).collect())
+    assert [tuple(r) for r in got] == [(k, *p, pairs[p]) for k, p in enumerate(top, 1)]
+
+
+def test_every_file_has_one_cluster(spark, odd_dir, odd_files):
+    rows = learning.file_mix_clusters(spark, odd_dir).collect()
+    with_tokens = [f["file_id"] for f in odd_files if any(True for _ in M.lex(f["content"]))]
+    found = [r.file_id for r in rows]
+    assert len(found) == len(set(found)) and set(with_tokens) <= set(found)
+    sizes = Counter(r.cluster for r in rows)
+    assert all(r.cluster_size == sizes[r.cluster] for r in rows)
+
+
+def test_written_reports_hold_every_token_in_order(spark, odd_dir, odd_tokens, scratch):
+    out = os.path.join(scratch, "reports")
+    lines = defaultdict(dict)
+    for r in reports.token_report_export(spark, odd_dir, out).collect():
+        lines[r.doc_id][r.seq] = r.value
+    place = Counter()
+    for f, _, line, col, kind, tok in odd_tokens:
+        value = lines[f][place[f]]
+        place[f] += 1
+        assert value.endswith(f", Token Type: {kind}, Row: {line}, Column: {col}")
+        if tok.isascii() and len(tok) <= 256:
+            assert value.startswith(f"Lexeme: {tok.decode()}, ")
+    written = Counter(r.value for r in spark.read.text(out, lineSep="\n").collect())
+    assert written == Counter(f"{f}\t{value}" for f, rows in lines.items() for value in rows.values())
+
+
 def test_daily_change_volume(spark, odd_dir):
     days = defaultdict(Counter)
     accepted = accepted_changes(changes.feed(spark, odd_dir)).selectExpr("string(date(committed_at)) as day", "op", "content")
