@@ -188,6 +188,22 @@ def test_written_reports_hold_every_token_in_order(spark, odd_dir, odd_tokens, s
     assert written == Counter(f"{f}\t{value}" for f, rows in lines.items() for value in rows.values())
 
 
+def test_identifier_vocabulary_growth(spark, odd_dir):
+    first, months = {}, set()
+    accepted = accepted_changes(changes.feed(spark, odd_dir)).where("op <> 'delete'")
+    for r in accepted.selectExpr("string(committed_at) as at", "content").collect():
+        months.add(r.at[:7])
+        for _, _, kind, tok in M.lex(bytes(r.content)):
+            if kind == "Identifier":
+                first[tok[:256]] = min(first.get(tok[:256], r.at), r.at)
+    new, total, expected = Counter(at[:7] for at in first.values()), 0, []
+    for month in sorted(months):
+        total += new[month]
+        expected.append((f"{month}-01", new[month], total))
+    got = changes.identifier_vocabulary_growth(spark, odd_dir).collect()
+    assert sorted((str(r.month), r.new_identifiers, r.cumulative_identifiers) for r in got) == expected
+
+
 def test_daily_change_volume(spark, odd_dir):
     days = defaultdict(Counter)
     accepted = accepted_changes(changes.feed(spark, odd_dir)).selectExpr("string(date(committed_at)) as day", "op", "content")

@@ -100,6 +100,16 @@ def odd_identifiers(odd_dir):
     return per_repo, counts
 
 
+def test_snippet_reports_are_written_once_per_snippet(spark, odd_dir, odd_snippets, scratch):
+    out = os.path.join(scratch, "reports")
+    rows = snippets.snippet_report_export(spark, odd_dir, out).collect()
+    tokens = Counter(r.snippet_id for r in rows if ", Token Type: " in r.value)
+    for i, r in odd_snippets.items():
+        assert tokens[i] == len(list(M.lex((r["text"] or "").encode())))
+    written = Counter(r.value for r in spark.read.text(out, lineSep="\n").collect())
+    assert written == Counter(f"{r.snippet_id}\t{r.value}" for r in rows)
+
+
 def test_approximate_queries_within_bounds(spark, odd_dir, odd_identifiers):
     per_repo, counts = odd_identifiers
     est = {r.repo_id: r.distinct_identifiers_est for r in vocabulary.approx_distinct_identifiers_by_repo(spark, odd_dir).collect()}
