@@ -30,6 +30,8 @@ from pyspark.sql.types import BinaryType
 
 from corpuslex.functions import grammar as G
 
+#: Stands for the end of a document; no token holds a line feed.
+END = "\n"
 TOKEN_COLUMNS = ("line_no", "col_no", "token_type", "lexeme", "lexeme_bytes", "byte_len", "truncated")
 
 
@@ -62,7 +64,7 @@ def token_columns(piece: Column) -> list[Column]:
     kept = G.kept_bytes(piece)
     byte_len = F.length(piece).cast("bigint")
     return [
-        G.classify(piece).alias("token_type"),
+        F.when(piece.isNotNull(), G.classify(piece)).alias("token_type"),
         G.render_utf8(kept).alias("lexeme"),
         kept.alias("lexeme_bytes"),
         byte_len.alias("byte_len"),
@@ -76,26 +78,33 @@ def tokenize(
     text_col: str = "text",
     keep: Sequence[str] = (),
     with_piece: bool = False,
+    end_rows: bool = False,
 ) -> DataFrame:
     """One row per token of every document, keyed by (ids, line_no, col_no).
 
     Documents with null, empty or blank content give no rows.  With
     ``with_piece`` the untruncated token text (byte view) is kept as ``piece``.
+    With ``end_rows`` the tokens of every document are followed by a row that
+    has the number of its lines as ``line_no`` and nulls for a token.
     """
     ids = as_list(id_col)
     carried = [c for c in keep if c not in ids]
-    lines = corpus.select(
-        *ids,
-        *carried,
-        F.posexplode(F.split(content_view(corpus, text_col), "\n", -1)).alias("line_no", "line"),
-    )
-    slots = lines.select(
+    split = F.split(content_view(corpus, text_col), "\n", -1)
+    if end_rows:
+        split = F.concat(split, F.array(F.lit(None).cast("string")))
+    lines = corpus.select(*ids, *carried, F.posexplode(split).alias("line_no", "line"))
+    slots = _padded_line(F.col("line"))
+    if end_rows:
+        slots = F.when(F.col("line").isNull(), F.array(F.lit(END))).otherwise(slots)
+    rows = lines.select(
         *ids,
         *carried,
         F.col("line_no").cast("bigint").alias("line_no"),
-        F.posexplode(_padded_line(F.col("line"))).alias("col_no", "piece"),
+        F.posexplode(slots).alias("col_no", "piece"),
     ).where(F.col("piece").isNotNull())
-    return slots.select(
+    if end_rows:
+        rows = rows.withColumn("piece", F.nullif("piece", F.lit(END)))
+    return rows.select(
         *ids,
         *carried,
         "line_no",

@@ -3,21 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from corpuslex.operators.report import render_report, write_report
-from corpuslex.operators.summary import summarize_documents
-from corpuslex.operators.tokens import tokenize
 from corpuslex.plans.snapshot import source_files
-from corpuslex.sources.tables import fresh_folder
 
 
 def token_report_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write the report of every snapshot file (doc_id = file_id); returns the lines."""
+    """Write the report of every snapshot file (doc_id = file_id); returns the lines written."""
     files = source_files(spark, data_dir, "file_id", "content").withColumnRenamed("file_id", "doc_id")
-    report = render_report(
-        tokenize(files, "doc_id", "content"), summarize_documents(files, "doc_id", "content"), "doc_id"
-    )
-    out = out_dir or fresh_folder(spark, "token_reports")
-    write_report(report, out, "doc_id")
-    return report.select("doc_id", "seq", F.col("value"))
+    return write_report(render_report(files, "doc_id", "content"), out_dir)

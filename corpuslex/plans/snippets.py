@@ -14,7 +14,7 @@ from corpuslex.functions.times import utc_date
 from corpuslex.operators.report import render_report, write_report
 from corpuslex.operators.summary import SUMMARY_MEASURES, summarize_documents
 from corpuslex.operators.tokens import tokenize
-from corpuslex.sources.tables import fresh_folder, read_table
+from corpuslex.sources.tables import read_table
 
 SNIPPET_TOKEN_COLUMNS = (
     "snippet_id", "client", "line_no", "col_no", "token_type", "lexeme", "byte_len", "truncated",
@@ -78,11 +78,8 @@ def snippet_client_daily_usage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def snippet_report_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Render every snippet's report and write it as text; returns the lines."""
-    snippets = unique_snippets(spark, data_dir, "snippet_id", "client", "text")
-    report = render_report(snippet_tokens(snippets), snippet_summaries(snippets), "snippet_id")
-    out = out_dir or fresh_folder(spark, "snippet_reports")
-    write_report(report, out, "snippet_id")
-    return report
+    snippets = unique_snippets(spark, data_dir, "snippet_id", "text")
+    return write_report(render_report(snippets, "snippet_id"), out_dir, "snippet_id")
 
 
 # DuckDB SQL stating what the snippet queries return: each distinct snippet's

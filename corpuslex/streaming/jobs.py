@@ -10,9 +10,9 @@ Exactly-once comes from two mechanisms:
 
 * append-only token sinks use Spark's Parquet file sink, whose commit log in
   the checkpoint makes each micro-batch's output visible once;
-* tables that are updated in place (summaries, window counts) are rebuilt per
-  micro-batch as a new version keyed by the batch id (see ``versioned``), so a
-  replayed batch writes the same version again.
+* tables written by ``foreachBatch`` take the batch id as the version (see
+  ``corpuslex.sources.versions``), so a replayed batch writes its folder again.
+  The summary table rewrites the buckets a batch touches; the others only append.
 
 Redelivered changes and retried snippets are removed with streaming
 ``dropDuplicates`` on their id.  Its state lives in the checkpoint and grows
@@ -29,8 +29,9 @@ from corpuslex.functions import grammar as G
 from corpuslex.operators import changes as C
 from corpuslex.operators.summary import SUMMARY_MEASURES, summarize_documents
 from corpuslex.operators.tokens import tokenize
-from corpuslex.sources.files import empty_files, local_path
-from corpuslex.streaming import versioned
+from corpuslex.sources import versions
+from corpuslex.sources.files import glob_pattern, list_files, local_path, read_files
+from corpuslex.sources.tables import materialize
 
 CHANGE_TOKEN_COLUMNS = (
     "change_id", "repo_id", "path", "line_no", "col_no", "token_type", "lexeme_bytes", "byte_len", "truncated",
@@ -73,6 +74,7 @@ def start_snippet_tokens(
 
 # Summary table rows carry the order key of the version they describe, and a
 # deleted path stays as a tombstone, so late changes can be judged later.
+FILE_KEY = ("repo_id", "path")
 _ORDER_COLUMNS = ("committed_at", "is_change", "lsn", "change_id")
 SUMMARY_TABLE_COLUMNS = ("repo_id", "path", *_ORDER_COLUMNS, "deleted", *SUMMARY_MEASURES)
 
@@ -103,8 +105,8 @@ def initial_summary_table(snapshot: DataFrame) -> DataFrame:
     return summaries.withColumn("deleted", F.lit(False)).select(*SUMMARY_TABLE_COLUMNS)
 
 
-def merge_change_batch(previous: DataFrame, batch: DataFrame) -> DataFrame:
-    """Apply one batch of feed rows to the summary table; older versions never win."""
+def newer_summaries(previous: DataFrame, batch: DataFrame) -> DataFrame:
+    """Summary rows of the paths that a batch of feed rows brings a later version of."""
     accepted = C.accepted_changes(batch).withColumn("is_change", F.lit(True))
     latest = accepted.groupBy("repo_id", "path").agg(
         F.max_by(
@@ -130,38 +132,37 @@ def merge_change_batch(previous: DataFrame, batch: DataFrame) -> DataFrame:
         keep=[*_ORDER_COLUMNS, "deleted"],
     )
     zero = F.lit(None).cast("bigint")
-    updated = summaries.select(
+    return summaries.select(
         "repo_id",
         "path",
         *_ORDER_COLUMNS,
         "deleted",
         *[F.when(F.col("deleted"), zero).otherwise(F.col(m)).alias(m) for m in SUMMARY_MEASURES],
     )
-    kept = previous.join(updated.select("repo_id", "path"), ["repo_id", "path"], "left_anti")
-    return kept.unionByName(updated)
+
+
+def create_summary_table(snapshot: DataFrame, table: str) -> None:
+    """Write the snapshot's summaries as the table's first version."""
+    versions.write_buckets(initial_summary_table(snapshot), table, 0, FILE_KEY)
 
 
 def start_summary_upsert(
     changes: DataFrame, table: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
-    """Merge each micro-batch of the feed into the versioned summary table.
-
-    The table's version 0 must hold ``initial_summary_table`` of the snapshot;
-    batch ``b`` writes version ``b + 1``.
-    """
+    """Merge each micro-batch of the feed into the table that ``create_summary_table`` wrote."""
     spark = changes.sparkSession
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         version = batch_id + 1
-        previous = versioned.read_before(spark, table, version)
-        versioned.commit(merge_change_batch(previous, batch), table, version)
+        updated = materialize(newer_summaries(versions.read_buckets(spark, table, version), batch), "newer-summaries")
+        versions.upsert(updated, updated.select(*FILE_KEY), table, version, FILE_KEY)
 
     return _foreach(changes, merge, checkpoint, available_now)
 
 
 def live_summaries(spark: SparkSession, table: str) -> DataFrame:
     """The current summary table without tombstones, in the published layout."""
-    rows = versioned.read_latest(spark, table)
+    rows = versions.read_buckets(spark, table)
     return rows.where(~F.col("deleted")).select("repo_id", "path", "change_id", *SUMMARY_MEASURES)
 
 
@@ -190,32 +191,36 @@ def snippet_window_rows(snippets: DataFrame, window: str = "10 minutes", latenes
     return rows.where(F.col("received_at") < F.col("window_end") + F.expr(f"INTERVAL {lateness}"))
 
 
-def merge_window_batch(previous: DataFrame | None, rows: DataFrame) -> DataFrame:
-    """Add one batch's per-window counts to the counts table."""
-    delta = rows.groupBy("client", "window_start", "window_end").agg(
-        F.count(F.lit(1)).cast("bigint").alias("snippets"),
-        F.sum("t").cast("bigint").alias("total_tokens"),
-        F.sum("x").cast("bigint").alias("invalid_tokens"),
-    )
-    if previous is None:
-        return delta
-    both = previous.unionByName(delta)
-    return both.groupBy("client", "window_start", "window_end").agg(
-        *[F.sum(c).cast("bigint").alias(c) for c in ("snippets", "total_tokens", "invalid_tokens")]
+_WINDOW_KEY = ("client", "window_start", "window_end")
+
+
+def window_totals(spark: SparkSession, table: str) -> DataFrame:
+    """The counts of every window, summed over the batches that added to it."""
+    rows = versions.read_appended(spark, table)
+    if rows is None:
+        raise FileNotFoundError(f"no finished batch under {table}")
+    return rows.groupBy(*_WINDOW_KEY).agg(
+        *[F.sum(c).cast("bigint").alias(c) for c in WINDOW_COLUMNS if c not in _WINDOW_KEY]
     )
 
 
 def start_snippet_window_counts(
     snippets: DataFrame, table: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
-    """Per client and 10-minute window: snippets, tokens and invalid tokens."""
-    spark = snippets.sparkSession
+    """Per client and 10-minute window: snippets, tokens and invalid tokens.
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        previous = versioned.read_before(spark, table, batch_id)
-        versioned.commit(merge_window_batch(previous, batch), table, batch_id)
+    Each batch appends what it adds to its windows; ``window_totals`` reads the sums.
+    """
 
-    return _foreach(snippet_window_rows(snippets), merge, checkpoint, available_now)
+    def add(batch: DataFrame, batch_id: int) -> None:
+        counts = batch.groupBy(*_WINDOW_KEY).agg(
+            F.count(F.lit(1)).cast("bigint").alias("snippets"),
+            F.sum("t").cast("bigint").alias("total_tokens"),
+            F.sum("x").cast("bigint").alias("invalid_tokens"),
+        )
+        versions.append(counts, table, batch_id)
+
+    return _foreach(snippet_window_rows(snippets), add, checkpoint, available_now)
 
 
 FILE_SUMMARY_COLUMNS = ("path", *SUMMARY_MEASURES)
@@ -229,32 +234,30 @@ def start_file_lex(
     glob: str | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Watch ``folder`` and add a summary row for each new file, once per path.
+    """Watch ``folder`` and append a summary row for each new file, once per path.
 
     The file stream source records the files it has handed out in the
-    checkpoint, so each file is read once.  Zero-byte files give no rows in
-    that source; each batch therefore also adds, from the folder listing,
-    zero-byte files not yet in the table.
+    checkpoint, so each is read once.  It skips empty files and hidden names;
+    every batch looks for those in the folder and adds the ones not yet in the
+    table.  As with any file stream, files must be moved into the folder whole.
     """
     reader = (
         spark.readStream.format("binaryFile")
         .schema("path string, modificationTime timestamp, length bigint, content binary")
         .option("recursiveFileLookup", "true")
     )
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
     files = reader.load(folder).select(local_path(F.col("path")).alias("path"), F.col("content").alias("text"))
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        previous = versioned.read_before(spark, table, batch_id)
-        fresh = summarize_documents(batch, "path", "text").select(*FILE_SUMMARY_COLUMNS)
-        empty = empty_files(spark, folder, glob)
-        if empty:
-            zero = spark.createDataFrame([(p, bytearray()) for p in empty], "path string, text binary")
-            fresh = fresh.unionByName(summarize_documents(zero, "path", "text").select(*FILE_SUMMARY_COLUMNS))
-        if previous is not None:
-            fresh = fresh.join(previous.select("path"), "path", "left_anti")
-            fresh = previous.unionByName(fresh)
-        versioned.commit(fresh.dropDuplicates(["path"]), table, batch_id)
-
-    return _foreach(files, merge, checkpoint, available_now)
+    if glob:
+        files = files.where(F.substring_index("path", "/", -1).rlike(glob_pattern(glob)))
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        inside = F.substring(F.col("path"), len(folder.rstrip("/")) + 1, 1 << 30)
+        skipped = list_files(spark, folder, glob).where((F.col("byte_len") == 0) | inside.rlike("/[._]"))
+        found = batch.unionByName(read_files(skipped, folder).drop("byte_len"))
+        known = versions.read_appended(spark, table, batch_id)
+        if known is not None:
+            found = found.join(known.select("path"), "path", "left_anti")
+        fresh = summarize_documents(found, "path", "text").select(*FILE_SUMMARY_COLUMNS)
+        versions.append(fresh.dropDuplicates(["path"]), table, batch_id)
+
+    return _foreach(files, add, checkpoint, available_now)

@@ -13,8 +13,6 @@ from pyspark.sql import functions as F
 
 import lexer_model as M
 from corpuslex.operators.report import SUMMARY_HEADER, render_report, write_report
-from corpuslex.operators.summary import summarize_documents
-from corpuslex.operators.tokens import tokenize
 from corpuslex.plans import diagnostics, learning, snippets, vocabulary
 from corpuslex.sources.files import read_corpus
 
@@ -24,7 +22,7 @@ def test_report_layout(spark, scratch):
     df = spark.createDataFrame(
         [(7, bytearray(b"int x;\n" + long_digits)), (8, bytearray(b""))], "doc_id long, text binary"
     )
-    report = render_report(tokenize(df), summarize_documents(df))
+    report = render_report(df)
     lines = {(r.doc_id, r.seq): r.value for r in report.collect()}
     assert lines[(7, 0)] == "Lexeme: int, Token Type: Keyword, Row: 0, Column: 0"
     assert lines[(7, 2)] == "Lexeme: ;, Token Type: Delimiter, Row: 0, Column: 5"
@@ -46,8 +44,7 @@ def test_report_layout(spark, scratch):
         if name.startswith("part-"):
             with open(os.path.join(out, name), encoding="utf-8") as fh:
                 written += fh.read().splitlines()
-    doc7 = [line.split("\t", 1)[1] for line in written if line.startswith("7\t")]
-    assert doc7 == [lines[(7, s)] for s in range(14)]
+    assert [line for line in written if line.startswith("7\t")] == [f"7\t{s}\t{lines[(7, s)]}" for s in range(14)]
 
 
 def test_read_corpus_keeps_bytes_and_empty_files(spark, scratch):
@@ -61,10 +58,26 @@ def test_read_corpus_keeps_bytes_and_empty_files(spark, scratch):
     assert rows == {os.path.join(root, rel): (data, len(data)) for rel, data in files.items()}
     only_src = {r.path for r in read_corpus(spark, root, "*.src").collect()}
     assert only_src == {os.path.join(root, "a/x.src"), os.path.join(root, "a/b/empty.src")}
-    with pytest.raises(Exception):
+    with pytest.raises(FileNotFoundError):
         read_corpus(spark, os.path.join(scratch, "missing")).collect()
 
 
+def test_read_corpus_returns_hidden_files_by_one_glob_rule(spark, scratch):
+    names = ["_a.c", ".b.c", ".git/x", ".git/empty.h", "d/_e/f.h", "d/g.cc", "d/empty.c"]
+    for name in names:
+        path = os.path.join(scratch, name)
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        with open(path, "wb") as fh:
+            fh.write(b"" if "empty" in name else name.encode())
+
+    def found(glob=None):
+        return sorted(os.path.relpath(r.path, scratch) for r in read_corpus(spark, scratch, glob).collect())
+
+    assert found() == sorted(names)
+    assert found("*.{c,h}") == sorted(n for n in names if n.endswith((".c", ".h")))
+    assert found("[!._]*.?") == sorted(["d/_e/f.h", "d/empty.c", ".git/empty.h"])
+
+
 @pytest.fixture(scope="module")
 def odd_snippets(odd_dir):
     rows = pq.read_table(os.path.join(odd_dir, "snippets.parquet")).to_pylist()
@@ -107,7 +120,7 @@ def test_snippet_reports_are_written_once_per_snippet(spark, odd_dir, odd_snippe
     for i, r in odd_snippets.items():
         assert tokens[i] == len(list(M.lex((r["text"] or "").encode())))
     written = Counter(r.value for r in spark.read.text(out, lineSep="\n").collect())
-    assert written == Counter(f"{r.snippet_id}\t{r.value}" for r in rows)
+    assert written == Counter(f"{r.snippet_id}\t{r.seq}\t{r.value}" for r in rows)
 
 
 def test_approximate_queries_within_bounds(spark, odd_dir, odd_identifiers):

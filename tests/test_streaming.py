@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from corpuslex.operators import changes as C
 from corpuslex.operators.tokens import tokenize
 from corpuslex.plans import changes, snippets
-from corpuslex.streaming import jobs, sources, versioned
+from corpuslex.streaming import jobs, sources
 
 
 def _land_in_chunks(table_path, watched, parts):
@@ -59,7 +59,7 @@ def test_snippet_tokens_stream_matches_batch(spark, odd_dir, scratch):
 def test_summary_upsert_stream_matches_batch(spark, odd_dir, scratch):
     table, ckpt = os.path.join(scratch, "table"), os.path.join(scratch, "ckpt")
     snapshot = spark.read.parquet(os.path.join(odd_dir, "source_files.parquet"))
-    versioned.commit(jobs.initial_summary_table(snapshot), table, 0)
+    jobs.create_summary_table(snapshot, table)
     _replay(os.path.join(odd_dir, "file_changes.parquet"), scratch,
             lambda w: jobs.start_summary_upsert(sources.change_stream(spark, w, 1), table, ckpt))
     got = jobs.live_summaries(spark, table)
