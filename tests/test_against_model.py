@@ -13,10 +13,11 @@ import pyarrow.parquet as pq
 import pytest
 
 import lexer_model as M
-from corpuslex.operators.changes import accepted_changes
+from corpuslex.operators.changes import accepted_changes, current_files, file_versions
+from corpuslex.operators.report import SUMMARY_HEADER
 from corpuslex.operators.summary import summarize_documents
 from corpuslex.operators.tokens import token_sequence, tokenize
-from corpuslex.plans import changes, diagnostics, learning, reports, sequences, snapshot, vocabulary
+from corpuslex.plans import changes, diagnostics, files, learning, reports, sequences, snapshot, vocabulary
 
 ALPHABET = b"ab_Z09 \t\r\n+-=<>*/;,(){}[]#.\"!\x0c\x00\xc3\xa9\xff"
 
@@ -185,7 +186,7 @@ def test_written_reports_hold_every_token_in_order(spark, odd_dir, odd_tokens, s
         if tok.isascii() and len(tok) <= 256:
             assert value.startswith(f"Lexeme: {tok.decode()}, ")
     written = Counter(r.value for r in spark.read.text(out, lineSep="\n").collect())
-    assert written == Counter(f"{f}\t{value}" for f, rows in lines.items() for value in rows.values())
+    assert written == Counter(f"{f}\t{seq}\t{value}" for f, rows in lines.items() for seq, value in rows.items())
 
 
 def test_identifier_vocabulary_growth(spark, odd_dir):
@@ -344,3 +345,58 @@ def test_longest_tokens_top(spark, odd_dir, odd_tokens):
     ranked = sorted(odd_tokens, key=lambda t: (-len(t[5]), t[0], t[2], t[3]))[:100]
     got = [(r.file_id, r.line_no, r.col_no, r.byte_len) for r in diagnostics.longest_tokens_top(spark, odd_dir).orderBy("rank").collect()]
     assert got == [(t[0], t[2], t[3], len(t[5])) for t in ranked]
+
+
+def _report(data):
+    """The report of one document, line by line."""
+    for line, col, kind, tok in M.lex(data):
+        notice = f"Token length of {len(tok)} characters exceeds maximum token length of 256 characters - "
+        shown = tok[:256].decode("utf-8", "replace")
+        yield f"{notice if len(tok) > 256 else ''}Lexeme: {shown}, Token Type: {kind}, Row: {line}, Column: {col}"
+    n = M.summary(data)
+    yield from ("", SUMMARY_HEADER)
+    yield f"Total Tokens: {n['total_tokens']}, Total Valid Tokens: {n['valid_tokens']}, Total Invalid Tokens: {n['invalid_tokens']}"
+    for name in ("Keywords", "Identifiers", "Numeric Literals", "Operators", "Delimiters"):
+        yield f"Total {name}: {n[name.lower().replace(' ', '_')]}"
+    yield f"Total Lines Consumed: {n['line_count']}"
+    yield f"Longest Token Seen was {n['longest_token']} Characters"
+
+
+def test_files_are_lexed_to_reports_and_tables(spark, scratch):
+    docs = [(i, data) for i, data in _random_docs(60, seed=5) if data is not None]
+    docs.append((1000, b"a = b1 + 1x;\n" * 9000))  # spans several Arrow batches
+    root = os.path.join(scratch, "files")
+    os.makedirs(root)
+    expected, tokens = {}, set()
+    for i, data in docs:
+        path = os.path.join(root, f"{i}.src")
+        with open(path, "wb") as fh:
+            fh.write(data)
+        expected[path] = data
+        tokens |= {(path, line, col, kind, tok[:256]) for line, col, kind, tok in M.lex(data)}
+    lines = defaultdict(dict)
+    for r in files.lex_files_to_reports(spark, root, os.path.join(scratch, "reports")).collect():
+        lines[r.path][r.seq] = r.value
+    assert lines == {path: dict(enumerate(_report(data))) for path, data in expected.items()}
+    out = os.path.join(scratch, "tables")
+    summaries = {r.path: r.asDict() for r in files.lex_files_to_tables(spark, root, out).collect()}
+    assert summaries == {path: {"path": path, **M.summary(data)} for path, data in expected.items()}
+    written = spark.read.parquet(os.path.join(out, "tokens")).collect()
+    assert len(written) == len(tokens)
+    assert {(r.path, r.line_no, r.col_no, r.token_type, bytes(r.lexeme_bytes)) for r in written} == tokens
+    total = spark.read.parquet(os.path.join(out, "corpus_total")).first()
+    assert (total.doc_count, total.total_tokens) == (len(docs), len(tokens))
+
+
+def test_token_table_follows_the_change_feed(spark, odd_dir):
+    accepted = accepted_changes(changes.feed(spark, odd_dir))
+    current = current_files(file_versions(changes.snapshot_files(spark, odd_dir), accepted)).collect()
+    expected = Counter(
+        (f.repo_id, f.path, line, col, kind, tok[:256], len(tok))
+        for f in current for line, col, kind, tok in M.lex(f.content)
+    )
+    got = Counter(
+        (r.repo_id, r.path, r.line_no, r.col_no, r.token_type, bytes(r.lexeme_bytes), r.byte_len)
+        for r in changes.change_feed_upsert_tokens(spark, odd_dir).collect()
+    )
+    assert got == expected

@@ -1,13 +1,17 @@
 """Streaming jobs stopped and restarted mid-feed give the batch results."""
 
 import os
+from collections import defaultdict
+from datetime import datetime, timedelta
 
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
+import lexer_model as M
 from corpuslex.operators import changes as C
 from corpuslex.operators.tokens import tokenize
 from corpuslex.plans import changes, snippets
+from corpuslex.sources import versions
 from corpuslex.streaming import jobs, sources
 
 
@@ -66,3 +70,38 @@ def test_summary_upsert_stream_matches_batch(spark, odd_dir, scratch):
     expected = changes.change_feed_upsert_summaries(spark, odd_dir, os.path.join(scratch, "batch"))
     assert got.count() == expected.count()
     assert got.exceptAll(expected).count() == 0
+
+
+def test_snippet_windows_count_late_arrivals_across_batches(spark, odd_dir, scratch):
+    table, ckpt = os.path.join(scratch, "table"), os.path.join(scratch, "ckpt")
+    source = os.path.join(odd_dir, "snippets.parquet")
+    _replay(source, scratch,
+            lambda w: jobs.start_snippet_window_counts(sources.snippet_stream(spark, w, 1), table, ckpt))
+    expected = defaultdict(lambda: [0, 0, 0])
+    for r in {r["snippet_id"]: r for r in pq.read_table(source).to_pylist()}.values():
+        sent, arrived = (r[c].replace(tzinfo=None) for c in ("submitted_at", "received_at"))
+        start = datetime.min + (sent - datetime.min) // timedelta(minutes=10) * timedelta(minutes=10)
+        if arrived < start + timedelta(minutes=70):
+            found = M.summary((r["text"] or "").encode())
+            for i, n in enumerate((1, found["total_tokens"], found["invalid_tokens"])):
+                expected[r["client"], start][i] += n
+    rows = jobs.window_totals(spark, table).withColumn("start", F.date_format("window_start", "yyyy-MM-dd HH:mm")).collect()
+    got = {(r.client, datetime.fromisoformat(r.start)): [r.snippets, r.total_tokens, r.invalid_tokens] for r in rows}
+    assert got == dict(expected)
+
+
+def test_file_stream_summarises_each_file_once(spark, scratch):
+    watched, table, ckpt = (os.path.join(scratch, name) for name in ("watched", "table", "ckpt"))
+    expected = {}
+    for arrivals in ({"a.c": b"int a;", "_b.c": b"b 1x", "empty.c": b""}, {"d/.e/f.c": b"x\ny", "d/g.c": b"return 0;", "d/empty": b""}):
+        for name, data in arrivals.items():
+            path = os.path.join(watched, name)
+            os.makedirs(os.path.dirname(path), exist_ok=True)
+            with open(path, "wb") as fh:
+                fh.write(data)
+            expected[path] = M.summary(data)
+        jobs.start_file_lex(spark, watched, table, ckpt).awaitTermination()
+    rows = [r.asDict() for r in versions.read_appended(spark, table).collect()]
+    assert len(rows) == len(expected)
+    for r in rows:
+        assert {k: r[k] for k in expected[r["path"]]} == expected[r["path"]]
