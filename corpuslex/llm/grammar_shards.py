@@ -30,6 +30,7 @@ BLOCK_SCHEMA = (
     "rules binary, expansions binary, sequence binary"
 )
 _CACHED_WORDS = 400_000
+_LINE_WORDS = 100
 _BINS = 18
 
 
@@ -107,8 +108,8 @@ def expand(rules: np.ndarray, lengths: np.ndarray, sequence: np.ndarray, start:
 class WordEncoder:
     """Token ids of texts, encoding each distinct word once.
 
-    Correct for tokenizers that ignore case, drop white space, and never join
-    letters with what is neither letter nor digit.
+    Correct for tokenizers that ignore case, drop white space, make one token
+    of each digit, and never join letters with what is neither letter nor digit.
     """
 
     def __init__(self, definition: str):
@@ -116,10 +117,29 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
+        (self.mark,) = self.tokenizer.encode("0", add_special_tokens=False).ids
         # Words met lately; when these are many, they replace the older ones.
         self.known: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
 
+    def _learn(self, words: list[str]) -> None:
+        """Add the ids of new words.
+
+        A call for each word costs more than its tokens do, so words are encoded
+        in lines, parted by a zero; those that hold a zero go alone.
+        """
+        plain, others = [w for w in words if "0" not in w], [w for w in words if "0" in w]
+        for group, size in ((plain, _LINE_WORDS), (others, 1)):
+            lines = [group[k : k + size] for k in range(0, len(group), size)]
+            for k in range(0, len(lines), 10_000):
+                texts = [" 0 ".join(line) for line in lines[k : k + 10_000]]
+                for line, code in zip(lines[k:], self.tokenizer.encode_batch_fast(texts, add_special_tokens=False), strict=False):
+                    ids = np.array(code.ids, np.int32)
+                    marks = np.flatnonzero(ids == self.mark).tolist() if size > 1 else []
+                    data = ids.tobytes()
+                    for word, a, b in zip(line, [-1, *marks], [*marks, len(ids)], strict=True):
+                        self.known[word] = data[4 * a + 4 : 4 * b]
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """(ids of all texts in a row, number of ids of each text); null is empty."""
         # Case and a full stop or comma after a letter make no other tokens, only more distinct words.
@@ -135,10 +155,7 @@ class WordEncoder:
             if word not in self.known and word in self.older:
                 self.known[word] = self.older[word]
         new = [w for w in distinct if w not in self.known]
-        for k in range(0, len(new), 10_000):
-            part = new[k : k + 10_000]
-            for word, code in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False), strict=True):
-                self.known[word] = np.array(code.ids, np.int32).tobytes()
+        self._learn(new)
         codes = [self.known[w] for w in distinct]
         sizes = np.fromiter(map(len, codes), np.int64, len(codes)) // 4
         table = pa.ListArray.from_arrays(
