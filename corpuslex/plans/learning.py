@@ -111,7 +111,7 @@ def file_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def file_kind_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label every file as one of the five kinds, learned from reviewer tags."""
-    features = file_features(spark, data_dir).persist()
+    features = materialize(file_features(spark, data_dir), "file-features")
     labelled = features.join(file_labels(spark, data_dir), "file_id")
     indexer = StringIndexer(inputCol="label", outputCol="label_index").fit(labelled)
     model = Pipeline(
