@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from functools import reduce
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -34,7 +35,7 @@ SAMPLE = 128
 LEVELS = 6
 FIRST_LEVELS = 2
 SMALL = 64
-#: How far below the threshold a similarity estimated from samples may lie: over three standard deviations.
+#: How far below the threshold a similarity estimated from samples may lie: over three standard deviations, however short the texts.
 MARGIN = 0.12
 #: Sets, and shingles in them, that a block of the exact comparison holds on average at most.
 BLOCK = 1024
@@ -43,20 +44,32 @@ BLOCK_SHINGLES = 1 << 19
 _EMPTY = np.uint32(0xFFFFFFFF)
 #: Where each range of hashes begins.
 _CELLS = np.arange(SAMPLE, dtype=np.uint64) << np.uint64(57)
+#: What makes the hash of each range its own.
+_SEEDS = T.mix(np.arange(1, SAMPLE + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
 
 
 def runs_needed(threshold: float = THRESHOLD, levels: int = LEVELS, recall: float = RECALL) -> int:
-    """Runs until a pair at the threshold has shared a path of all levels with probability ``recall``.
+    """Runs until a pair at the threshold is found with probability ``recall``, even where it has to share a path of all levels.
 
     A node chooses 1 / threshold tokens on average, so one token shared by the
-    pair is expected at each level.
+    pair is expected at each level.  All runs use the same samples, so the
+    probability is averaged over how many places of its samples the pair may share.
     """
     few = int(1 / threshold)
-    more, met = 1 / threshold - few, 1.0
+    more, places = 1 / threshold - few, np.arange(SAMPLE + 1)
+    chance = np.array([comb(SAMPLE, k) * threshold**k * (1 - threshold) ** (SAMPLE - k) for k in places.tolist()])
+    shared = places / SAMPLE
+    chance, shared = chance[shared >= threshold - MARGIN], shared[shared >= threshold - MARGIN]
+    met = np.ones(len(shared))
     for _ in range(levels):
-        part = 1 - threshold * met
+        part = 1 - shared * met
         met = 1 - (1 - more) * part**few - more * part ** (few + 1)
-    return int(np.ceil(np.log(1 - recall) / np.log(1 - met)))
+    if chance.sum() <= recall:
+        raise ValueError(f"samples of {SAMPLE} tokens cannot give a recall of {recall}")
+    runs = 1
+    while chance @ (1 - (1 - met) ** runs) < recall:
+        runs += 1
+    return runs
 
 
 def shingles(text: bytes | None) -> np.ndarray:
@@ -67,16 +80,19 @@ def shingles(text: bytes | None) -> np.ndarray:
 
 
 def sample(found: np.ndarray) -> np.ndarray:
-    """One token per range of hashes, the lowest; an empty range borrows from the next one that has any."""
-    out = np.full(SAMPLE, _EMPTY)
-    if len(found):
-        bounds = np.searchsorted(found, _CELLS)
-        cells = np.flatnonzero(np.diff(bounds, append=len(found)))
-        first = bounds[cells]
-        at = np.searchsorted(cells, np.arange(SAMPLE)) % len(cells)
-        away = (cells[at] - np.arange(SAMPLE)) % SAMPLE
-        out = (T.mix(found[first][at] + away.astype(np.uint64)) >> np.uint64(32)).astype(np.uint32)
-    return out
+    """One token per range of hashes, the lowest; an empty range takes the lowest of all by a hash of its own.
+
+    Two sets share each place with a probability of their similarity.  As empty
+    ranges choose independently, a small set's sample is as telling as a large one's.
+    """
+    if not len(found):
+        return np.full(SAMPLE, _EMPTY)
+    bounds = np.searchsorted(found, _CELLS)
+    empty = np.flatnonzero(np.diff(bounds, append=len(found)) == 0)
+    chosen = found[np.minimum(bounds, len(found) - 1)]
+    if len(empty):
+        chosen[empty] = found[T.mix(found ^ _SEEDS[empty, None]).argmin(1)]
+    return (T.mix(chosen) >> np.uint64(32)).astype(np.uint32)
 
 
 def extend(paths: np.ndarray, samples: np.ndarray, threshold: float = THRESHOLD) -> tuple[np.ndarray, np.ndarray]:

@@ -145,6 +145,19 @@ def test_near_duplicates_match_all_pairs(spark, odd_docs, no_docs, monkeypatch,
     assert chosen_path.near_duplicates(no_docs).count() == 0
 
 
+def test_short_near_copies_are_found(spark):
+    texts = []
+    for k in range(3000):
+        words = sentence(k, 14 + k % 47).split()
+        cut = (len(words) - 4) // 9  # as many changed shingles as the threshold allows
+        texts += [" ".join(words), " ".join(words[:-cut] + [f"new{j}" for j in range(cut)])]
+    sets = [set(zip(*[t.split()[i:] for i in range(5)], strict=False)) for t in texts]
+    similar = [k for k in range(0, len(sets), 2) if len(sets[k] & sets[k + 1]) >= 0.8 * len(sets[k] | sets[k + 1])]
+    found = {r.doc_id: r.class_id for r in chosen_path.near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    assert len(similar) == 3000
+    assert sum(found[k] == found[k + 1] for k in similar) >= chosen_path.RECALL * len(similar)
+
+
 def test_rule_counts_match_plain_counts():
     for text in ("", "one", "a b c\na b c\n\n a b c", sentence(5, 30) + "\n" + sentence(5, 30) + " é# $"):
         words = WORD.findall(text)
