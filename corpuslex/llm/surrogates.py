@@ -9,14 +9,18 @@ everywhere, and two entities never get the same.  A name keeps its form of
 address and its final letter, which carry its gender in many languages.
 
 A surrogate could still be someone else's real data in the corpus.  All found
-entities are checked for that, and those concerned are permuted again.
+entities are checked for that, and those concerned are permuted again.  Where
+that fails repeatedly, the format has too few free strings, and the surrogate
+gets longer.
 """
 
 from __future__ import annotations
 
 import hashlib
 import re
+import unicodedata
 from collections.abc import Callable, Iterator
+from functools import cache
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -28,6 +32,12 @@ from corpuslex.sources.tables import materialize, read_table
 #: Forms of address before a name, by gender where they show one.
 ADDRESS = "Mr|Mrs|Ms|Miss|Dr|Prof|Herr|Herrn|Frau|Monsieur|Madame|Mme|Mlle|Señor|Señora|Sr|Sra|Don|Doña|г-н|г-жа|Κος|Κα"
 
+#: Vowel signs and accents that are characters of their own.
+_MARKS = "".join(c for c in map(chr, range(0x300, 0x10000)) if unicodedata.category(c)[0] == "M")
+_CAPITAL = r"[^\W\d_a-zа-яα-ω]"
+_LETTER = rf"(?:[^\W\d_]|[{_MARKS}])"
+_INITIALS = rf"(?:{_CAPITAL}\.[ -]?)*"
+
 PATTERNS = {
     "email": r"[\w.+-]*\w@\w[\w-]*(?:\.\w[\w-]*)+",
     "secret": r"(?i:(?:token|secret|passw(?:or)?d|api[_-]?key|access[_-]?key)\b[\"']?\s*[=:]\s*[\"']?)(?P<secret_body>[\w+/.-]{8,})",
@@ -35,7 +45,7 @@ PATTERNS = {
     "iban": r"(?<!\w)[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?(?!\w)",
     "card": r"(?<![\w.])\d(?:[ -]?\d){12,18}(?!\w)",
     "phone": r"(?<![\w.])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,5}\)|\d{2,5})(?:[ .-]?\d{2,4}){2,4}(?!\w|\.\d)",
-    "name": rf"\b(?:{ADDRESS})\b\.? (?P<name_body>[^\W\d_a-zа-яα-ω][^\W\d_]*(?:[ -][^\W\d_a-zа-яα-ω][^\W\d_]+){{0,2}})",
+    "name": rf"\b(?:{ADDRESS})\b\.? (?:(?:Dr|Prof)\b\.? )*(?P<name_body>{_INITIALS}{_CAPITAL}{_LETTER}*(?:[ -]{_INITIALS}{_CAPITAL}{_LETTER}+){{0,2}})",
 }
 FINDER = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, pattern in PATTERNS.items()))
 #: Texts without any of these hold no entity.
@@ -48,6 +58,25 @@ ALPHABETS = (
 )
 HEX = "0123456789abcdef"
 _CLASS = {c: a for a in ALPHABETS for c in a}
+#: Failed attempts after which a surrogate gets longer, by one character each time.
+SAME_LENGTH = 3
+
+
+@cache
+def alphabet(char: str) -> str:
+    """The characters that may stand for a lower-case one, itself among them; none if it has to stay.
+
+    Letters and digits outside ``ALPHABETS`` are exchanged with those of their kind and script nearby.
+    """
+    if char in _CLASS or not char.isalnum():
+        return _CLASS.get(char, "")
+
+    def kind(c: str) -> tuple[str, str]:
+        return unicodedata.category(c), unicodedata.name(c, "").split(" ")[0]
+
+    near = map(chr, range(ord(char) & ~127, (ord(char) | 127) + 1))
+    found = "".join(c for c in near if c not in _CLASS and kind(c) == kind(char) and c.upper().lower() == c.lower() == c and len(c.upper()) == 1)
+    return found if char in found else ""
 
 
 def _permute(text: str, alphabets: list[str], key: bytes, tweak: str) -> str:
@@ -88,15 +117,19 @@ def canonical(kind: str, entity: str) -> str:
 
 
 def surrogate(kind: str, plain: str, key: bytes, attempt: int = 0) -> str:
-    """The replacement of a canonical entity, in canonical form.  Each attempt is another permutation."""
-    if kind == "ip":
+    """The replacement of a canonical entity, in canonical form.  Each attempt is another permutation, late ones of longer strings."""
+    longer = max(0, attempt - SAME_LENGTH + 1)
+    if longer:
+        filler = next((alphabet(c)[0] for c in reversed(plain) if alphabet(c)), "0")
+        plain = plain[:-1] + filler * longer + plain[-1:]
+    elif kind == "ip":
         parts = [int(p) for p in plain.split(".")]
         if max(parts) < 256:
             code = _permute("".join(f"{p:02x}" for p in parts), [HEX] * 8, key, f"ip/{attempt}")
             return ".".join(str(int(code[k : k + 2], 16)) for k in range(0, 8, 2))
     keep = set()
     if kind == "name":
-        keep = {m.end() - 1 for m in re.finditer(r"[^ -]+", plain)}
+        keep = {m.end() - 1 for m in re.finditer(r"[^ .-]{2,}", plain) if plain[m.end() - 1].islower()}
     elif kind == "phone" and plain.startswith("+"):
         keep = {1}
     elif kind == "iban":
@@ -104,8 +137,8 @@ def surrogate(kind: str, plain: str, key: bytes, attempt: int = 0) -> str:
     elif kind == "card":
         keep = {len(plain) - 1}
     hexed = kind == "secret" and set(plain) <= set(HEX)
-    at = [k for k, c in enumerate(plain) if k not in keep and (c in HEX if hexed else c in _CLASS)]
-    letters = [HEX if hexed else _CLASS[plain[k]] for k in at]
+    at = [k for k, c in enumerate(plain) if k not in keep and (c in HEX if hexed else alphabet(c))]
+    letters = [HEX if hexed else alphabet(plain[k]) for k in at]
     shape = "".join("x" if k in set(at) else c for k, c in enumerate(plain[:-1] if kind == "card" else plain))
     out = list(plain)
     for k, c in zip(at, _permute("".join(plain[k] for k in at), letters, key, f"{kind}/{shape}/{attempt}"), strict=True):
@@ -122,7 +155,8 @@ def written_like(entity: str, kind: str, replacement: str) -> str:
     left = iter(replacement)
     out = [c if kind in ("phone", "card", "iban") and c in " ().-" else next(left) for c in entity]
     cased = "".join(n.upper() if c.isupper() and len(n.upper()) == 1 else n for c, n in zip(entity, out, strict=True))
-    return cased + "".join(left)
+    rest = "".join(left)
+    return cased + (rest.upper() if kind == "name" and len(entity) > 1 and entity.isupper() else rest)
 
 
 def entities(text: str) -> Iterator[tuple[int, int, str]]:

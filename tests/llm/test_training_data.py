@@ -211,6 +211,28 @@ def test_surrogates_are_consistent_distinct_and_alike(spark, odd_docs, no_docs):
     assert surrogates.replace_private(no_docs, b"k").count() == 0
 
 
+def test_surrogates_settle_where_a_format_has_no_free_string(spark):
+    # All names, numbers and secrets here are made up for the test.
+    texts = ["Dr. J. Smith", "Prof. Dr. A. B. Klein", "Dr. 王", "Dr. 王小明", "Dr. राम", "Dr. J", "password: --------", "call ٠١٢٣٤٥ 1"]
+    texts += [f"Dr. {c}" for c in "BCDFGHJKLMNPQRSTVWXYZ"]  # every consonant is someone's name
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.text for r in surrogates.replace_private(docs, b"k").collect()}
+    real = {t.split(". ", 1)[-1] for t in texts}
+    assert all(found[k] != t and found[k].split(". ", 1)[-1] not in real for k, t in enumerate(texts))
+    assert len({found[k] for k in range(8, len(texts))}) == 21 and found[5] == found[8 + "BCDFGHJ".index("J")]
+    for k, private in enumerate(("Smith", "Klein", "王", "王", "राम")):
+        assert private not in found[k]
+
+
+def test_surrogates_settle_when_most_numbers_are_taken(spark):
+    # Short made-up numbers stand for a corpus that holds most strings of a format.
+    found = spark.range(900).selectExpr("'phone' as kind", "lpad(string(id), 3, '0') as entity")
+    attempts = {r.entity: r.attempt for r in surrogates.settle_collisions(found, b"k").collect()}
+    real = {f"{k:03d}" for k in range(900)}
+    made = {surrogates.surrogate("phone", n, b"k", attempts.get(n, 0)) for n in real}
+    assert len(made) == 900 and not made & real
+
+
 def test_equal_words_have_equal_hashes_wherever_they_stand():
     data = T.text_bytes("ab  cab\tab\n")
     hashes = T.word_hashes(data, *T.word_spans(data))
