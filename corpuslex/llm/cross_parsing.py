@@ -26,7 +26,9 @@ from corpuslex.sources.tables import read_table
 SAMPLE_DOCS = 60
 SAMPLE_CHARS = 40_000
 STRETCH = 512
+#: Symbols of the gap and the most frequent letters, and those that spell all other letters of the samples.
 LETTERS = 63
+SPELLERS = 32
 _CODES = 0x3100
 _PHRASE = 1 << 30
 
@@ -85,38 +87,58 @@ class Parser:
     """One reading machine per language over a common alphabet.
 
     ``moves[language]`` maps state * width + symbol to the next state * width;
-    _PHRASE is added where a match ends and the next phrase begins.
+    _PHRASE is added where a match ends and the next phrase begins.  Each letter of
+    ``alphabet`` is one symbol; those of ``rare`` are spelled by several, all by as
+    many, so that scripts with thousands of letters fit a narrow table.
     """
 
     languages: list[str]
     alphabet: np.ndarray
+    rare: np.ndarray
     moves: list[np.ndarray]
 
     @classmethod
     def learn(cls, samples: dict[str, np.ndarray]) -> Parser:
         found, times = np.unique(np.concatenate([*samples.values(), [0]]), return_counts=True)
         common = found[np.argsort(-times, kind="stable")]
-        alphabet = np.sort(common[common > 0][:LETTERS - 1])
-        width = len(alphabet) + 2  # 0 is a gap, the last symbol any other letter
-        moves = []
+        common = common[common > 0]
+        parser = cls(list(samples), np.sort(common[:LETTERS - 1]), np.sort(common[LETTERS - 1:]), [])
+        width = len(parser.alphabet) + min(len(parser.rare), SPELLERS) + 2  # 0 is a gap, the last symbol a letter of no sample
         for codes in samples.values():
-            table = suffix_automaton(cls._symbols(alphabet, codes).tolist(), width)
+            table = suffix_automaton(parser._symbols(codes)[0].tolist(), width)
             table[:, width - 1] = -1
             again = np.maximum(table[0], 0) * width + _PHRASE  # a phrase of one symbol where even that is unknown
-            moves.append(np.where(table >= 0, table * width, again).astype(np.int32).ravel())
-        return cls(list(samples), alphabet, moves)
-
-    @staticmethod
-    def _symbols(alphabet: np.ndarray, codes: np.ndarray) -> np.ndarray:
-        at = np.searchsorted(alphabet, codes)
-        known = alphabet[np.minimum(at, len(alphabet) - 1)] == codes if len(alphabet) else np.zeros(len(codes), bool)
-        return np.where(codes == 0, 0, np.where(known, at + 1, len(alphabet) + 1)).astype(np.int32)
+            parser.moves.append(np.where(table >= 0, table * width, again).astype(np.int32).ravel())
+        return parser
+
+    def _symbols(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The symbols of all codes, and how many each code takes."""
+
+        def find(letters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            at = np.searchsorted(letters, codes)
+            return at, letters[np.minimum(at, len(letters) - 1)] == codes if len(letters) else np.zeros(len(codes), bool)
+
+        at, known = find(self.alphabet)
+        other = len(self.alphabet) + min(len(self.rare), SPELLERS) + 1
+        symbols = np.where(codes == 0, 0, np.where(known, at + 1, other)).astype(np.int32)
+        takes = np.ones(len(codes), np.int64)
+        if len(self.rare):
+            at, spelled = find(self.rare)
+            long = 1
+            while SPELLERS**long < len(self.rare):
+                long += 1
+            takes[spelled] = long
+            first = (np.cumsum(takes) - takes)[spelled]
+            symbols = np.repeat(symbols, takes)
+            for k in range(long):
+                symbols[first + k] = len(self.alphabet) + 1 + at[spelled] // SPELLERS ** (long - 1 - k) % SPELLERS
+        return symbols, takes
 
     def phrases(self, texts: list[np.ndarray]) -> np.ndarray:
-        """Phrases per character, [text, language]; every text needs a letter."""
-        sizes = np.array([len(t) for t in texts])
+        """Phrases per symbol, [text, language]; every text needs a letter."""
+        symbols, takes = self._symbols(np.concatenate(texts))
+        sizes = np.add.reduceat(takes, np.cumsum([0, *map(len, texts[:-1])]))
         pieces = -(-sizes // STRETCH)
-        symbols = self._symbols(self.alphabet, np.concatenate(texts))
         owner = np.repeat(np.arange(len(texts)), pieces)
         nth = np.arange(len(owner)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
         begin = np.repeat(np.cumsum(sizes) - sizes, pieces) + nth * STRETCH

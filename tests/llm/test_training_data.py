@@ -194,6 +194,16 @@ def test_languages(spark, odd_docs, no_docs):
     assert cross_parsing.predict_languages(odd_docs, cross_parsing.learn_languages(no_docs)).count() == odd_docs.count()
 
 
+def test_languages_with_many_letters(spark):
+    # Three invented languages: one fills the common letters, two have 700 ideographs each.
+    rng = np.random.default_rng(0)
+    scripts = {"a": [*range(0x61, 0x7B), *range(0x3B1, 0x3C2), *range(0x430, 0x450)], "p": range(0x4E00, 0x50BC), "q": range(0x50BC, 0x5378)}
+    rows = [(k, "".join(map(chr, rng.choice(scripts["apq"[k % 3]], 3000 if k % 3 == 0 else 900))), "apq"[k % 3]) for k in range(60)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    parser = cross_parsing.learn_languages(docs.where("doc_id < 30"))
+    assert {r.doc_id: r.lang_pred for r in cross_parsing.predict_languages(docs, parser).collect()} == {k: "apq"[k % 3] for k in range(60)}
+
+
 def test_surrogates_are_consistent_distinct_and_alike(spark, odd_docs, no_docs):
     # All personal data here is made up for the test.
     text = 'Frau Anna Berg, ann.b7@mail1.example.com, +1 (017) 555-7713, 4111111111111111, 10.2.3.4, token = "04dbebab91ab85687d33"'
