@@ -11,6 +11,7 @@ space.  Documents are read in stretches of 512 characters, many at a time.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -19,12 +20,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from corpuslex.llm import text as T
 from corpuslex.llm.samples import held_out, sample_per_label, with_text
 from corpuslex.sources.tables import read_table
 
 #: Documents per language, and characters of them, that an automaton is built from.
 SAMPLE_DOCS = 60
 SAMPLE_CHARS = 40_000
+#: Characters of one document at most, so that no long one stands for a language, and of each stretch taken from it.
+DOC_CHARS = SAMPLE_CHARS // 20
+PIECE = 250
 STRETCH = 512
 #: Symbols of the gap and the most frequent letters, and those that spell all other letters of the samples.
 LETTERS = 63
@@ -158,18 +163,41 @@ class Parser:
         return out
 
 
+def _pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Stretches from hashed places all over each text, up to DOC_CHARS letters."""
+    for batch in batches:
+        picked = []
+        for number, text in zip(batch.column("id").to_pylist(), batch.column("text").to_pylist(), strict=True):
+            codes = letters(text or "")
+            places = np.arange(-(-len(codes) // PIECE), dtype=np.uint64)
+            order = np.argsort(T.mix(places + (np.uint64(zlib.crc32(number.encode())) << np.uint64(32))))
+            parts = [codes[k * PIECE : (k + 1) * PIECE] for k in order[: DOC_CHARS // PIECE].tolist()]
+            picked.append(np.concatenate([np.empty(0, np.uint32), *parts]).astype(np.uint32).tobytes())
+        yield pa.RecordBatch.from_pydict({"id": batch.column("id"), "lang": batch.column("lang"), "codes": pa.array(picked, pa.binary())})
+
+
+def _share(sizes: list[int]) -> int:
+    """How much each document may give so that all together give SAMPLE_CHARS at most; short ones leave theirs to others."""
+    room = SAMPLE_CHARS
+    for k, size in enumerate(sorted(sizes)):
+        if size > room // (len(sizes) - k):
+            return room // (len(sizes) - k)
+        room -= size
+    return SAMPLE_CHARS
+
+
 def learn_languages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> Parser:
     """Build the parser from a bounded sample of labelled documents of each language."""
     labelled = docs.where(F.col(text_col).isNotNull())
     chosen = sample_per_label(labelled, id_col, lang_col, SAMPLE_DOCS)
     rows = with_text(docs.select(id_col, text_col), chosen, id_col, text_col)
+    rows = rows.select(F.col(id_col).cast("string").alias("id"), F.col(lang_col).alias("lang"), F.col(text_col).alias("text"))
     # Only what an automaton can take is brought to the driver.
-    short = rows.select(F.col(id_col).cast("string").alias("id"), lang_col, F.substring(text_col, 1, SAMPLE_CHARS).alias("text"))
+    short = rows.mapInArrow(_pick, f"id string, lang {docs.schema[lang_col].dataType.simpleString()}, codes binary")
     samples: dict[str, list[np.ndarray]] = {}
-    for row in sorted(short.collect(), key=lambda r: (r[lang_col], r["id"], r["text"] or "")):
-        samples.setdefault(row[lang_col], []).append(letters(row["text"] or ""))
-    share = SAMPLE_CHARS // 20  # of one document, so that no long one stands for a language
-    return Parser.learn({lang: np.concatenate([p[:share] for p in parts])[:SAMPLE_CHARS] for lang, parts in samples.items()})
+    for row in sorted(short.collect(), key=lambda r: (r["lang"], r["id"], bytes(r["codes"]))):
+        samples.setdefault(row["lang"], []).append(np.frombuffer(row["codes"], np.uint32))
+    return Parser.learn({lang: np.concatenate([p[:_share([len(p) for p in parts])] for p in parts]) for lang, parts in samples.items()})
 
 
 def predict_languages(docs: DataFrame, parser: Parser, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

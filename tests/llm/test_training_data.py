@@ -204,6 +204,18 @@ def test_languages_with_many_letters(spark):
     assert {r.doc_id: r.lang_pred for r in cross_parsing.predict_languages(docs, parser).collect()} == {k: "apq"[k % 3] for k in range(60)}
 
 
+def test_languages_are_learned_from_whole_documents(spark):
+    made = {"p": "kalo mira sute ponda", "q": "grish wolk thump strand"}  # two invented languages
+    rng = np.random.default_rng(0)
+    texts = {k: " ".join(rng.choice(made["pq"[k % 2]].split(), 3000)) for k in range(60)}
+    header = " ".join(rng.choice(made["p"].split(), 500))  # in one language before texts of both
+    docs = spark.createDataFrame([(k, header + " " + t, "pq"[k % 2]) for k, t in texts.items()], "doc_id long, text string, lang string")
+    bare = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    found = cross_parsing.predict_languages(bare, cross_parsing.learn_languages(docs)).collect()
+    assert all(r.lang_pred == "pq"[r.doc_id % 2] and r.score > 0.2 for r in found)
+    assert cross_parsing._share([10, 10**6, 10**6]) == (cross_parsing.SAMPLE_CHARS - 10) // 2
+
+
 def test_surrogates_are_consistent_distinct_and_alike(spark, odd_docs, no_docs):
     # All personal data here is made up for the test.
     text = 'Frau Anna Berg, ann.b7@mail1.example.com, +1 (017) 555-7713, 4111111111111111, 10.2.3.4, token = "04dbebab91ab85687d33"'
