@@ -8,40 +8,49 @@ from corpuslex.operators.tokens import tokenize
 
 K, I, N, O, D, X = "Keyword", "Identifier", "Numeric Literal", "Operator", "Delimiter", "Invalid"
 
-# (input bytes, expected [(type, lexeme bytes, line, col)])
-CASES = [
-    (b"", []),
-    (b"  \t\r\n ", []),
-    (b"9lives\t", [(X, b"9lives", 0, 0)]),
-    (b"char rank<70,", [(K, b"char", 0, 0), (I, b"rank", 0, 5), (O, b"<", 0, 9), (N, b"70", 0, 10), (D, b",", 0, 12)]),
-    (b"return\n\nsum_2", [(K, b"return", 0, 0), (I, b"sum_2", 2, 0)]),
-    (b"\t\t\twhile", [(K, b"while", 0, 3)]),
-    (b"@home@\n", [(X, b"@home@", 0, 0)]),
-    (b"~ else ~", [(X, b"~", 0, 0), (K, b"else", 0, 2), (X, b"~", 0, 7)]),
-    (b"[*]/{", [(D, b"[", 0, 0), (O, b"*", 0, 1), (D, b"]", 0, 2), (O, b"/", 0, 3), (D, b"{", 0, 4)]),
-    (b"interface", [(I, b"interface", 0, 0)]),
-    (b"INT While", [(I, b"INT", 0, 0), (I, b"While", 0, 4)]),
-    (b"a\x0cb c", [(I, b"a", 0, 0), (X, b"\x0cb", 0, 1), (I, b"c", 0, 4)]),
-    (b"a.b;", [(I, b"a", 0, 0), (X, b".b;", 0, 1)]),
-    (b"3.14", [(N, b"3", 0, 0), (X, b".14", 0, 1)]),
-    (b"-5", [(O, b"-", 0, 0), (N, b"5", 0, 1)]),
-    (b"007", [(N, b"007", 0, 0)]),
-    (b"x==1", [(I, b"x", 0, 0), (O, b"=", 0, 1), (O, b"=", 0, 2), (N, b"1", 0, 3)]),
-    (b"0x1F;", [(X, b"0x1F;", 0, 0)]),
-    (b"x!=1;", [(I, b"x", 0, 0), (X, b"!=1;", 0, 1)]),
-    (b"/* if */", [(O, b"/", 0, 0), (O, b"*", 0, 1), (K, b"if", 0, 3), (O, b"*", 0, 6), (O, b"/", 0, 7)]),
-    (b'"a b";', [(X, b'"a', 0, 0), (I, b"b", 0, 3), (X, b'";', 0, 4)]),
-    (b"#include <a.h>", [(X, b"#include", 0, 0), (O, b"<", 0, 9), (I, b"a", 0, 10), (X, b".h>", 0, 11)]),
-    ("café x".encode(), [(I, b"caf", 0, 0), (X, "é".encode(), 0, 3), (I, b"x", 0, 6)]),
-    (b"a\r\nb", [(I, b"a", 0, 0), (I, b"b", 1, 0)]),
-    (b"a\rb", [(I, b"a", 0, 0), (I, b"b", 0, 2)]),
-    (b"a\x00\nb", [(I, b"a", 0, 0)]),
-    (b"7up; x", [(X, b"7up;", 0, 0), (I, b"x", 0, 5)]),
-    (b"_a1 9_", [(I, b"_a1", 0, 0), (X, b"9_", 0, 4)]),
-    (b"+;", [(O, b"+", 0, 0), (D, b";", 0, 1)]),
-    (b"a\n\n  b", [(I, b"a", 0, 0), (I, b"b", 2, 2)]),
-    (b"\xff\xfe x", [(X, b"\xff\xfe", 0, 0), (I, b"x", 0, 3)]),
-]
+# Inputs by rule, each with its tokens as (class, lexeme, line, column).
+RULES = {
+    "only space, tab, CR and LF part tokens": [
+        (b"u v\tw\rx\ny", [(I, b"u", 0, 0), (I, b"v", 0, 2), (I, b"w", 0, 4), (I, b"x", 0, 6), (I, b"y", 1, 0)]),
+        (b"p\x0b q\x0c", [(I, b"p", 0, 0), (X, b"\x0b", 0, 1), (I, b"q", 0, 3), (X, b"\x0c", 0, 4)]),
+        (b"\xc2\xa0k", [(X, b"\xc2\xa0k", 0, 0)]),  # a no-break space
+    ],
+    "names take letters, digits and underscores": [
+        (b"__ Z9_z9 k", [(I, b"__", 0, 0), (I, b"Z9_z9", 0, 3), (I, b"k", 0, 9)]),
+        (b"obj->len", [(I, b"obj", 0, 0), (O, b"-", 0, 3), (O, b">", 0, 4), (I, b"len", 0, 5)]),
+        (b"tail$", [(I, b"tail", 0, 0), (X, b"$", 0, 4)]),
+    ],
+    "keywords are whole names in lower case": [
+        (b"for forty _for For", [(K, b"for", 0, 0), (I, b"forty", 0, 4), (I, b"_for", 0, 10), (I, b"For", 0, 15)]),
+        (b"do{return}", [(K, b"do", 0, 0), (D, b"{", 0, 2), (K, b"return", 0, 3), (D, b"}", 0, 9)]),
+    ],
+    "numbers are digits alone": [
+        (b"00 12*8", [(N, b"00", 0, 0), (N, b"12", 0, 3), (O, b"*", 0, 5), (N, b"8", 0, 6)]),
+        (b"1e9 6,5", [(X, b"1e9", 0, 0), (N, b"6", 0, 4), (D, b",", 0, 5), (N, b"5", 0, 6)]),
+        (b"2.50", [(N, b"2", 0, 0), (X, b".50", 0, 1)]),
+    ],
+    "operators and delimiters are single bytes": [
+        (b"<<=", [(O, b"<", 0, 0), (O, b"<", 0, 1), (O, b"=", 0, 2)]),
+        (b"m[++j];", [
+            (I, b"m", 0, 0), (D, b"[", 0, 1), (O, b"+", 0, 2), (O, b"+", 0, 3), (I, b"j", 0, 4), (D, b"]", 0, 5), (D, b";", 0, 6),
+        ]),
+    ],
+    "a bad byte or digits run into a name spoil all up to white space": [
+        (b"4th(1); ok", [(X, b"4th(1);", 0, 0), (I, b"ok", 0, 8)]),
+        (b"q&&r\n%d", [(I, b"q", 0, 0), (X, b"&&r", 0, 1), (X, b"%d", 1, 0)]),
+        (b"'\\0' // why?", [(X, b"'\\0'", 0, 0), (O, b"/", 0, 5), (O, b"/", 0, 6), (I, b"why", 0, 8), (X, b"?", 0, 11)]),
+    ],
+    "columns count bytes, and only LF starts a line": [
+        ("ß=ü\r\n\tn".encode(), [(X, "ß=ü".encode(), 0, 0), (I, b"n", 1, 1)]),
+        (b"g\r\rh\n\n\ni", [(I, b"g", 0, 0), (I, b"h", 0, 3), (I, b"i", 3, 0)]),
+    ],
+    "the first NUL ends the input": [
+        (b"seen\x00hidden", [(I, b"seen", 0, 0)]),
+        (b"\x00", []),
+    ],
+    "white space alone gives nothing": [(b"", []), (b"\r\n\r\n\t ", [])],
+}
+CASES = [case for cases in RULES.values() for case in cases]
 
 
 @pytest.fixture(scope="module")
@@ -65,29 +74,20 @@ def _one(spark, data: bytes | None):
     return summarize_documents(df).collect()[0]
 
 
-def test_summary_of_assignment(spark):
-    s = _one(spark, b"int x = 10;")
-    assert (s.total_tokens, s.valid_tokens, s.invalid_tokens) == (5, 5, 0)
-    assert (s.keywords, s.identifiers, s.numeric_literals, s.operators, s.delimiters) == (1, 1, 1, 1, 1)
-    assert (s.line_count, s.longest_token) == (1, 3)
-
-
-@pytest.mark.parametrize(
-    "data,lines,longest,total",
-    [
-        (b"", 1, 0, 0),
-        (None, 1, 0, 0),
-        (b"\n", 2, 0, 0),
-        (b"do\n4\n\nrow", 4, 3, 3),
-        (b"if wide_column_name 1", 1, 16, 3),
-        (b"+;", 1, 0, 2),
-        (b"a\x00\nb\n\n", 1, 1, 1),
-        (b"a\r\rb", 1, 1, 2),
-    ],
-)
-def test_summary_lines_and_longest(spark, data, lines, longest, total):
-    s = _one(spark, data)
-    assert (s.line_count, s.longest_token, s.total_tokens) == (lines, longest, total)
+def test_summary_counts_each_class(spark):
+    s = _one(spark, b"while (n1 > 0) { n1 = n1 - 3; }\n#endif 5G 12\n")
+    assert (s.keywords, s.identifiers, s.numeric_literals, s.operators, s.delimiters, s.invalid_tokens) == (1, 3, 3, 3, 5, 2)
+    assert (s.total_tokens, s.valid_tokens, s.line_count, s.longest_token) == (17, 15, 3, 6)
+
+
+@pytest.mark.parametrize("data,lines", [(None, 1), (b"", 1), (b"\n\n", 3), (b"k\r", 1), (b"k\n\x00\n\n", 2)])
+def test_lines_are_line_feeds_before_a_nul_plus_one(spark, data, lines):
+    assert _one(spark, data).line_count == lines
+
+
+@pytest.mark.parametrize("data,longest", [(b"{;}", 0), (b"<\n77777 u", 5), (b"ok ~~~~~~~ ok", 7)])
+def test_longest_token_leaves_out_operators_and_delimiters(spark, data, longest):
+    assert _one(spark, data).longest_token == longest
 
 
 def test_length_cap(spark):
