@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 import lexer_model as M
 from corpuslex.operators.report import SUMMARY_HEADER, render_report, write_report
-from corpuslex.plans import diagnostics, learning, snippets, vocabulary
+from corpuslex.plans import diagnostics, files, learning, snippets, vocabulary
 from corpuslex.sources.files import read_corpus
 
 
@@ -206,3 +206,21 @@ def test_line_length_profile(spark, odd_dir):
             expected[key][1] = max(expected[key][1], len(line))
     got = {(r.repo_id, r.bucket): [r.lines, r.max_line_bytes] for r in diagnostics.line_length_profile(spark, odd_dir).collect()}
     assert got == dict(expected)
+
+
+def test_folder_jobs_take_each_real_file_once(spark, scratch):
+    root = os.path.join(scratch, "tree")
+    os.makedirs(os.path.join(root, "sub"))
+    names = ["plain.c", "sub/tab\there.c", "sub/line\nfeed%0A.c", "sub/100%25.c"]
+    for name in names:
+        with open(os.path.join(root, name), "w") as fh:
+            fh.write("int a;")
+    os.symlink(root, os.path.join(root, "sub", "up"))
+    os.symlink(os.path.join(root, "plain.c"), os.path.join(root, "again.c"))
+    os.symlink(os.path.join(root, "gone"), os.path.join(root, "dangling.c"))
+    os.mkfifo(os.path.join(root, "pipe.c"))
+    expected = sorted(os.path.join(root, name) for name in names)
+    assert sorted(r.path for r in files.corpus_scan(spark, root).collect()) == expected
+    assert sorted(r.path for r in files.lex_files_to_tables(spark, root).collect()) == expected
+    lines = files.lex_files_to_reports(spark, root).collect()
+    assert sorted((r.path, r.seq) for r in lines) == [(path, seq) for path in expected for seq in range(13)]
