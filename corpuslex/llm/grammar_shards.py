@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 import zlib
+from array import array
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -34,7 +35,7 @@ _LINE_WORDS = 100
 _BINS = 18
 
 
-def compress(ids: np.ndarray, sizes: np.ndarray, least: int = 24, step: int = 4) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def compress(ids: np.ndarray, sizes: np.ndarray, least: int = 24, step: int = 16) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(rules, expansion lengths, sequence) of the ids of some documents.
 
     Each round replaces all pairs at least 1/``step`` as frequent as the most
@@ -117,6 +118,8 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
+        self.merge = self.tokenizer.model.tokenize
+        self.special = [token.content.lower() for token in self.tokenizer.get_added_tokens_decoder().values()]
         (self.mark,) = self.tokenizer.encode("0", add_special_tokens=False).ids
         # Words met lately; when these are many, they replace the older ones.
         self.known: dict[str, bytes] = {}
@@ -125,11 +128,18 @@ class WordEncoder:
     def _learn(self, words: list[str]) -> None:
         """Add the ids of new words.
 
-        A call for each word costs more than its tokens do, so words are encoded
-        in lines, parted by a zero; those that hold a zero go alone.
+        Lower-case ASCII letters are neither rewritten nor split, so such words
+        go straight to the tokenizer's merges.  Others are encoded in lines,
+        parted by a zero, as a call for each costs more than its tokens do;
+        those that hold a zero go alone.
         """
-        plain, others = [w for w in words if "0" not in w], [w for w in words if "0" in w]
-        for group, size in ((plain, _LINE_WORDS), (others, 1)):
+        lined, alone = [], []
+        for word in words:
+            if word.isascii() and word.isalpha():
+                self.known[word] = array("i", [token.id for token in self.merge(word)]).tobytes()
+            else:
+                (alone if "0" in word else lined).append(word)
+        for group, size in ((lined, _LINE_WORDS), (alone, 1)):
             lines = [group[k : k + size] for k in range(0, len(group), size)]
             for k in range(0, len(lines), 10_000):
                 texts = [" 0 ".join(line) for line in lines[k : k + 10_000]]
@@ -141,9 +151,27 @@ class WordEncoder:
                         self.known[word] = data[4 * a + 4 : 4 * b]
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """(ids of all texts in a row, number of ids of each text); null is empty."""
-        # Case and a full stop or comma after a letter make no other tokens, only more distinct words.
-        spaced = pc.replace_substring(pc.ascii_lower(pc.fill_null(texts, "")), "\n", " ")
+        """(ids of all texts in a row, number of ids of each text); null is empty.
+
+        Texts that hold a special token, in any case of letters, are encoded whole.
+        """
+        texts = pc.fill_null(texts, "")
+        lower = pc.ascii_lower(texts)
+        marked = np.zeros(len(texts), bool)
+        for token in self.special:
+            marked |= pc.match_substring(lower, token).to_numpy(zero_copy_only=False)
+        if not marked.any():
+            return self._encode_words(lower)
+        ids, sizes = self._encode_words(pc.if_else(pa.array(marked), "", lower))
+        whole = [np.array(code.ids, np.int32) for code in self.tokenizer.encode_batch_fast(texts.filter(pa.array(marked)).to_pylist(), add_special_tokens=False)]
+        at = np.repeat((np.cumsum(sizes) - sizes)[marked], [len(code) for code in whole])
+        sizes[marked] = [len(code) for code in whole]
+        return np.insert(ids, at, np.concatenate(whole)), sizes
+
+    def _encode_words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The same for texts in lower case without special tokens, word by word."""
+        # A full stop or comma after a letter makes no other tokens, only more distinct words.
+        spaced = pc.replace_substring(texts, "\n", " ")
         spaced = pc.replace_substring_regex(spaced, r"([a-z])([.,](?: |$))", r"\1 \2")
         words = pc.split_pattern(spaced, " ")
         counts = pc.list_value_length(words).to_numpy(zero_copy_only=False)
@@ -178,7 +206,7 @@ def _encoder(definition: str) -> WordEncoder:
     return _encoders[key]
 
 
-def _slices(batches: Iterator[pa.RecordBatch], most: int = 1 << 22) -> Iterator[pa.RecordBatch]:
+def _slices(batches: Iterator[pa.RecordBatch], most: int = 1 << 24) -> Iterator[pa.RecordBatch]:
     """Batches of up to ``most`` bytes, or of one row."""
     for batch in batches:
         rows = max(1, int(batch.num_rows * most / max(batch.nbytes, 1)))
