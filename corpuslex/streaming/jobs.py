@@ -154,7 +154,8 @@ def start_summary_upsert(
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         version = batch_id + 1
-        updated = materialize(newer_summaries(versions.read_buckets(spark, table, version), batch), "newer-summaries")
+        known = versions.read_buckets(spark, table, version, versions.touched_buckets(batch, FILE_KEY))
+        updated = materialize(newer_summaries(known, batch), "newer-summaries")
         versions.upsert(updated, updated.select(*FILE_KEY), table, version, FILE_KEY)
 
     return _foreach(changes, merge, checkpoint, available_now)
@@ -223,10 +224,10 @@ def start_snippet_window_counts(
     return _foreach(snippet_window_rows(snippets), add, checkpoint, available_now)
 
 
-FILE_SUMMARY_COLUMNS = ("path", *SUMMARY_MEASURES)
+_LISTED = ("path", "byte_len", "modified")
 
 
-def start_file_lex(
+def start_folder_watch(
     spark: SparkSession,
     folder: str,
     table: str,
@@ -234,30 +235,35 @@ def start_file_lex(
     glob: str | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Watch ``folder`` and append a summary row for each new file, once per path.
+    """Keep ``table`` at one summary row per file below ``folder``, as files come, change, move and go.
 
-    The file stream source records the files it has handed out in the
-    checkpoint, so each is read once.  It skips empty files and hidden names;
-    every batch looks for those in the folder and adds the ones not yet in the
-    table.  As with any file stream, files must be moved into the folder whole.
+    Spark's file stream skips empty files and hidden names and never looks at a
+    file again.  Here every trigger lists the folder in the tasks, compares
+    names, sizes and times with the table, and reads only files that are new or
+    changed.  A batch that is repeated after a failure writes its version again.
     """
-    reader = (
-        spark.readStream.format("binaryFile")
-        .schema("path string, modificationTime timestamp, length bigint, content binary")
-        .option("recursiveFileLookup", "true")
-    )
-    files = reader.load(folder).select(local_path(F.col("path")).alias("path"), F.col("content").alias("text"))
-    if glob:
-        files = files.where(F.substring_index("path", "/", -1).rlike(glob_pattern(glob)))
+    ticks = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
 
-    def add(batch: DataFrame, batch_id: int) -> None:
-        inside = F.substring(F.col("path"), len(folder.rstrip("/")) + 1, 1 << 30)
-        skipped = list_files(spark, folder, glob).where((F.col("byte_len") == 0) | inside.rlike("/[._]"))
-        found = batch.unionByName(read_files(skipped, folder).drop("byte_len"))
-        known = versions.read_appended(spark, table, batch_id)
-        if known is not None:
-            found = found.join(known.select("path"), "path", "left_anti")
-        fresh = summarize_documents(found, "path", "text").select(*FILE_SUMMARY_COLUMNS)
-        versions.append(fresh.dropDuplicates(["path"]), table, batch_id)
-
-    return _foreach(files, add, checkpoint, available_now)
+    def update(_: DataFrame, batch_id: int) -> None:
+        version = batch_id + 1
+        if not versions.finished_versions(spark, table, version):
+            versions.write_buckets(spark.createDataFrame([], FILE_TABLE_SCHEMA), table, 0, ["path"])
+        listed = materialize(list_files(spark, folder, glob), "listing").withColumn("path", local_path(F.col("path")))
+        known = versions.read_buckets(spark, table, version)
+        fresh = listed.join(known, [*_LISTED], "left_anti")
+        gone = known.join(listed, "path", "left_anti").select("path")
+        read = read_files(fresh, folder, skip_missing=True).select(local_path(F.col("path")).alias("path"), "text")
+        summaries = summarize_documents(read.join(fresh, "path"), "path", "text", keep=["byte_len", "modified"])
+        updated = materialize(summaries.select(*_LISTED, *SUMMARY_MEASURES), "file-summaries")
+        touched = materialize(fresh.select("path").union(gone), "touched-files")
+        versions.upsert(updated, touched, table, version, ["path"])
+
+    return _foreach(ticks, update, checkpoint, available_now)
+
+
+FILE_TABLE_SCHEMA = "path string, " + ", ".join(f"{c} bigint" for c in (*_LISTED[1:], *SUMMARY_MEASURES))
+
+
+def watched_summaries(spark: SparkSession, table: str) -> DataFrame:
+    """Path and summary of every file, as of the last finished batch."""
+    return versions.read_buckets(spark, table).select("path", *SUMMARY_MEASURES)

@@ -12,6 +12,7 @@ from corpuslex.operators import changes as C
 from corpuslex.operators.tokens import tokenize
 from corpuslex.plans import changes, snippets
 from corpuslex.sources import versions
+from corpuslex.sources.files import read_files
 from corpuslex.streaming import jobs, sources
 
 
@@ -90,18 +91,35 @@ def test_snippet_windows_count_late_arrivals_across_batches(spark, odd_dir, scra
     assert got == dict(expected)
 
 
-def test_file_stream_summarises_each_file_once(spark, scratch):
+def _write(path, data):
+    os.makedirs(os.path.dirname(path), exist_ok=True)
+    with open(path, "wb") as fh:
+        fh.write(data)
+
+
+def test_watched_folder_follows_its_files(spark, scratch, monkeypatch):
     watched, table, ckpt = (os.path.join(scratch, name) for name in ("watched", "table", "ckpt"))
-    expected = {}
-    for arrivals in ({"a.c": b"int a;", "_b.c": b"b 1x", "empty.c": b""}, {"d/.e/f.c": b"x\ny", "d/g.c": b"return 0;", "d/empty": b""}):
-        for name, data in arrivals.items():
-            path = os.path.join(watched, name)
-            os.makedirs(os.path.dirname(path), exist_ok=True)
-            with open(path, "wb") as fh:
-                fh.write(data)
-            expected[path] = M.summary(data)
-        jobs.start_file_lex(spark, watched, table, ckpt).awaitTermination()
-    rows = [r.asDict() for r in versions.read_appended(spark, table).collect()]
-    assert len(rows) == len(expected)
-    for r in rows:
-        assert {k: r[k] for k in expected[r["path"]]} == expected[r["path"]]
+    read = []
+    monkeypatch.setattr(jobs, "read_files", lambda files, *a, **k: read.append(files.count()) or read_files(files, *a, **k))
+
+    def check(*changed):
+        jobs.start_folder_watch(spark, watched, table, ckpt).awaitTermination()
+        now = {os.path.join(d, n) for d, _, names in os.walk(watched) for n in names}
+        rows = [r.asDict() for r in jobs.watched_summaries(spark, table).collect()]
+        assert sorted(r["path"] for r in rows) == sorted(now)
+        for r in rows:
+            with open(r["path"], "rb") as fh:
+                expected = M.summary(fh.read())
+            assert {k: r[k] for k in expected} == expected
+        assert read == list(changed)
+
+    for name, data in {"a.c": b"int a;", "_b.c": b"b 1x", "empty.c": b"", "d/.e/f.c": b"x\ny"}.items():
+        _write(os.path.join(watched, name), data)
+    check(4)
+    _write(os.path.join(watched, "d/later"), b"")  # only an empty file arrives
+    check(4, 1)
+    _write(os.path.join(watched, "a.c"), b"int a; 7up")
+    os.rename(os.path.join(watched, "_b.c"), os.path.join(watched, ".b.c"))
+    os.remove(os.path.join(watched, "empty.c"))
+    check(4, 1, 2)
+    check(4, 1, 2, 0)
