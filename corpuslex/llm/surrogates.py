@@ -1,12 +1,16 @@
 """Surrogates for personal data and secrets.
 
 E-mail addresses, phone and card numbers, IP addresses, account numbers,
-secrets and names after a form of address are found and replaced.  A surrogate
+secrets and names are found and replaced.  A name is found after a form of
+address or a label, or before an e-mail address; its parts are then found
+wherever else the text has them.  Dates, years and plain counts stay.  A surrogate
 comes from a keyed permutation of all strings of the same format: digits become
 digits, vowels vowels and consonants consonants of the same script, and case,
 punctuation and length stay.  One entity therefore gets one surrogate
-everywhere, and two entities never get the same.  A name keeps its form of
-address and its final letter, which carry its gender in many languages.
+everywhere, and two entities never get the same.  The parts of a name are
+entities of their own, so a surname stays one with and without a first name.
+They keep their final letter, which like the form of address carries gender in
+many languages.
 
 A surrogate could still be someone else's real data in the corpus.  All found
 entities are checked for that, and those concerned are permuted again.  Where
@@ -18,7 +22,9 @@ from __future__ import annotations
 
 import hashlib
 import re
+import secrets
 import unicodedata
+from bisect import bisect_right
 from collections.abc import Callable, Iterator
 from functools import cache
 
@@ -31,12 +37,15 @@ from corpuslex.sources.tables import materialize, read_table
 
 #: Forms of address before a name, by gender where they show one.
 ADDRESS = "Mr|Mrs|Ms|Miss|Dr|Prof|Herr|Herrn|Frau|Monsieur|Madame|Mme|Mlle|Señor|Señora|Sr|Sra|Don|Doña|г-н|г-жа|Κος|Κα"
+#: What labels a full name, as in ``Author: ...``.
+LABELS = "[Nn]ame|[Nn]om|[Nn]ombre|[Cc]ontact|[Kk]ontakt|[Cc]ontacto|[Aa]uthor|[Aa]utor|[Aa]uteur|[Ff]rom|[Ss]igned"
 
 #: Vowel signs and accents that are characters of their own.
 _MARKS = "".join(c for c in map(chr, range(0x300, 0x10000)) if unicodedata.category(c)[0] == "M")
 _CAPITAL = r"[^\W\d_a-zа-яα-ω]"
 _LETTER = rf"(?:[^\W\d_]|[{_MARKS}])"
 _INITIALS = rf"(?:{_CAPITAL}\.[ -]?)*"
+_FULL_NAME = rf"{_CAPITAL}{_LETTER}+(?: {_INITIALS}{_CAPITAL}{_LETTER}+){{1,2}}"
 
 PATTERNS = {
     "email": r"[\w.+-]*\w@\w[\w-]*(?:\.\w[\w-]*)+",
@@ -46,10 +55,16 @@ PATTERNS = {
     "card": r"(?<![\w.])\d(?:[ -]?\d){12,18}(?!\w)",
     "phone": r"(?<![\w.])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,5}\)|\d{2,5})(?:[ .-]?\d{2,4}){2,4}(?!\w|\.\d)",
     "name": rf"\b(?:{ADDRESS})\b\.? (?:(?:Dr|Prof)\b\.? )*(?P<name_body>{_INITIALS}{_CAPITAL}{_LETTER}*(?:[ -]{_INITIALS}{_CAPITAL}{_LETTER}+){{0,2}})",
+    "labelled": rf"\b(?:{LABELS}) ?[:=] ?(?P<labelled_body>{_FULL_NAME})",
+    "sender": rf"(?<!\w)(?P<sender_body>{_FULL_NAME})(?=[\"']? ?<[\w.+-]+@)",
 }
+NAMES = ("name", "labelled", "sender")
+#: Parts of names: initials tell little and stay.
+NAME_PART = re.compile(rf"(?<![\w{_MARKS}]){_CAPITAL}{_LETTER}+")
+DATE = re.compile(r"(?<!\d)(?:\d{4}[./-]\d{1,2}[./-]\d{1,2}|\d{1,2}[./-]\d{1,2}[./-]\d{4})(?!\d)")
 FINDER = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, pattern in PATTERNS.items()))
 #: Texts without any of these hold no entity.
-HINT = rf"[0-9@]|(?i:token|secret|passw|key)|(?:{ADDRESS})"
+HINT = rf"\p{{Nd}}|@|(?i:token|secret|passw|key)|(?:{ADDRESS})|(?:{LABELS}) ?[:=]"
 
 #: Characters that may stand for each other.
 ALPHABETS = (
@@ -159,12 +174,37 @@ def written_like(entity: str, kind: str, replacement: str) -> str:
     return cased + (rest.upper() if kind == "name" and len(entity) > 1 and entity.isupper() else rest)
 
 
-def entities(text: str) -> Iterator[tuple[int, int, str]]:
-    """(start, end, kind) of each entity, in order."""
+def _is_number_of(kind: str, text: str) -> bool:
+    """Whether digits are a phone or card number, and not a date, a book number, years or a count."""
+    digits = [str(int(c)) for c in text if c.isdecimal()]
+    if kind == "card":
+        return not (len(digits) == 13 and digits[:3] in (["9", "7", "8"], ["9", "7", "9"]))
+    if text[0] == "+" or "(" in text:
+        return True
+    groups = [len(group) for group in re.split(r"[ .-]", text)]
+    return not DATE.search(text) and (digits[0] == "0" or groups == [3, 3, 4])
+
+
+def entities(text: str) -> list[tuple[int, int, str]]:
+    """(start, end, kind) of each entity, in order; every part of a name is one."""
+    found, known = [], set()
     for match in FINDER.finditer(text):
         kind = match.lastgroup if match.lastgroup in PATTERNS else match.lastgroup.removesuffix("_body")
-        start, end = match.span(f"{kind}_body") if kind in ("secret", "name") else match.span(kind)
-        yield start, end, kind
+        start, end = match.span(f"{kind}_body") if kind == "secret" or kind in NAMES else match.span(kind)
+        if kind in NAMES:
+            parts = [part.span() for part in NAME_PART.finditer(text, start, end)] or [(start, end)]
+            found += [(a, b, "name") for a, b in parts]
+            known |= {canonical("name", text[a:b]) for a, b in parts}
+        elif kind not in ("phone", "card") or _is_number_of(kind, match[kind]):
+            found.append((start, end, kind))
+    if known:
+        starts = [start for start, _, _ in found]
+        for part in NAME_PART.finditer(text):
+            before = bisect_right(starts, part.start()) - 1
+            if canonical("name", part[0]) in known and (before < 0 or found[before][1] <= part.start()):
+                found.append((*part.span(), "name"))
+        found.sort()
+    return found
 
 
 def _hinted(column: pa.Array) -> list[bool]:
@@ -237,8 +277,9 @@ def _replacer(key: bytes) -> Callable:
 def replace_private(docs: DataFrame, key: bytes, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(id, text, n_entities, kinds) of every row, with surrogates in the text.
 
-    The same key gives the same surrogates.  Null texts stay null and hold no
-    entity.  Repeated rows are replaced alike.
+    The same key gives the same surrogates.  ``n_entities`` counts the places
+    replaced.  Null texts stay null and hold no entity.  Repeated rows are
+    replaced alike; an empty table gives no rows.
     """
     kind = docs.schema[id_col].dataType.simpleString()
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
@@ -252,6 +293,9 @@ def replace_private(docs: DataFrame, key: bytes, id_col: str = "doc_id", text_co
     ).withColumnRenamed("id", id_col)
 
 
-def document_surrogates(spark: SparkSession, data_dir: str, key: bytes = b"corpuslex") -> DataFrame:
-    """All documents with surrogates for personal data and secrets."""
-    return replace_private(read_table(spark, data_dir, "documents"), key)
+def document_surrogates(spark: SparkSession, data_dir: str, key: bytes | None = None) -> DataFrame:
+    """All documents with surrogates for personal data and secrets.
+
+    Who knows ``key`` can undo them.  Without one, a new key is drawn and forgotten.
+    """
+    return replace_private(read_table(spark, data_dir, "documents"), key or secrets.token_bytes(32))

@@ -224,7 +224,7 @@ def test_surrogates_are_consistent_distinct_and_alike(spark, odd_docs, no_docs):
     for private in ("Anna", "Berg", "ann.b7", "555-7713", "4111111111111111", "10.2.3.4", "04dbebab"):
         assert private not in one.text
     name = re.search(r"Frau (\w+a \w+g),", one.text)[1]
-    assert name in two.text and three.text is None and one.n_entities == 6
+    assert name in two.text and three.text is None and one.n_entities == 7
     card = re.search(r"\d{16}", one.text)[0]
     assert surrogates._luhn(card[:-1]) == int(card[-1])
     phones = {surrogates.surrogate("phone", f"{k:04d}", b"k") for k in range(10000)}
