@@ -334,16 +334,24 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     found = materialize(members, "members").join(known, "set_id", "left").select(
         "id", "set_id", F.coalesce("component", "set_id").alias("class_id"), F.coalesce("n_links", F.lit(0)).alias("n_links")
     )
-    return docs.select(F.col(id_col)).join(found, F.col(id_col) == F.col("id"), "left").select(
-        id_col, F.coalesce("class_id", id_col).alias("class_id"), F.coalesce("set_id", id_col).alias("set_id"),
+    row = F.col("__row")
+    return docs.select(F.col(id_col).alias("__row")).join(found, row == F.col("id"), "left").select(
+        row.alias(id_col), F.coalesce("class_id", row).alias("class_id"), F.coalesce("set_id", row).alias("set_id"),
         F.coalesce("n_links", F.lit(0)).alias("n_links"),
     )
 
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The rows of ``docs`` whose id is its class's smallest, with their columns."""
-    gone = near_duplicates(docs, id_col, text_col).where(F.col("class_id") != F.col(id_col)).select(F.col(id_col)).distinct()
-    return docs.join(materialize(gone, "near-copies"), id_col, "left_anti").select(docs.columns)
+    """The rows of ``docs`` whose id is its class's smallest, with their columns.
+
+    Rows with a null id stay, and so do all rows of an id that has different
+    texts, as only one of them was compared.
+    """
+    text = F.xxhash64(F.coalesce(F.col(text_col), F.lit("")))
+    unclear = docs.groupBy(F.col(id_col).alias("__id")).agg(F.min(text).alias("a"), F.max(text).alias("b")).where("a <> b").select("__id")
+    copies = near_duplicates(docs, id_col, text_col).where(F.col("class_id") != F.col(id_col)).select(F.col(id_col).alias("__id")).distinct()
+    gone = materialize(copies.join(unclear, "__id", "left_anti"), "near-copies")
+    return docs.join(gone, F.col(id_col) == F.col("__id"), "left_anti").select(docs.columns)
 
 
 def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
