@@ -206,7 +206,7 @@ def _encoder(definition: str) -> WordEncoder:
     return _encoders[key]
 
 
-def _slices(batches: Iterator[pa.RecordBatch], most: int = 1 << 24) -> Iterator[pa.RecordBatch]:
+def _slices(batches: Iterator[pa.RecordBatch], most: int = 1 << 23) -> Iterator[pa.RecordBatch]:
     """Batches of up to ``most`` bytes, or of one row."""
     for batch in batches:
         rows = max(1, int(batch.num_rows * most / max(batch.nbytes, 1)))
