@@ -15,9 +15,12 @@ from pyspark.sql import functions as F
 from corpuslex.llm.text import WHITESPACE_CLASS
 from corpuslex.sources.tables import materialize, read_table
 
-#: A chunk ends after a word that ends in one of four letters, before one that starts
-#: with one of three, and has 64 to 4,096 characters; what has no such place is cut at 4,096.
-CHUNK = r"(?s).{64,4094}?[sdte] (?=[abcABC].{0,3}[nr])|.{1,4096}"
+# Last bytes of one in eight characters beyond ASCII: those whose number leaves 3 when divided by 8.
+_EIGHTH = r"[\x83\x8B\x93\x9B\xA3\xAB\xB3\xBB]"
+#: Chunks of a text's UTF-8 bytes.  One ends after a word that ends in one of four letters,
+#: before one that starts with one of three.  In other scripts it ends between two characters whose
+#: last bytes are among an eighth of all.  It has 64 to 4,096 bytes; what has no such place is cut at 4,096.
+CHUNK = rf"(?s).{{64,4094}}?(?:[sdte] (?=[abcABC].{{0,3}}[nr])|{_EIGHTH}(?=[\xC2-\xF4][\x80-\xBF]{{0,2}}{_EIGHTH}(?![\x80-\xBF])))|.{{1,4096}}"
 
 
 def normalised(text: str) -> F.Column:
@@ -26,7 +29,8 @@ def normalised(text: str) -> F.Column:
 
 
 def _chunks(text: F.Column) -> F.Column:
-    return F.regexp_extract_all(text, F.lit(CHUNK), F.lit(0))
+    """The chunks of a text, with each of its bytes as one character."""
+    return F.regexp_extract_all(F.decode(text.cast("binary"), "ISO-8859-1"), F.lit(CHUNK), F.lit(0))
 
 
 def _identifier(chunk: F.Column, seed: int, bits: int) -> F.Column:

@@ -7,13 +7,15 @@ the vocabulary becomes its UTF-8 bytes.  A marker that is part of the text is
 spelled as bytes too, so decoding gives back exactly what was encoded.
 
 Pieces never reach over a word's end, so each distinct word is solved once per
-batch, all words of similar length together.
+batch, all words of similar length together.  Long words, such as whole texts in
+scripts without spaces, are solved one by one.
 """
 
 from __future__ import annotations
 
 import os
 import zlib
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -30,6 +32,8 @@ MARKER = "▁"
 _OWN_MARKER = 0xFF
 _SLICE_BYTES = 1 << 22
 _CELLS = 1 << 21
+#: Words that are worth solving together: a step for all costs as much as about this many single ones.
+_TOGETHER = 32
 
 
 @dataclass
@@ -144,12 +148,52 @@ class Unigram:
             n = 1
             while k + n < len(words) and (n + 1) * len(words[k + n]) <= _CELLS:
                 n += 1
-            found, sizes = self._solve(words[k : k + n])
+            found, sizes = self._solve(words[k : k + n]) if n >= _TOGETHER else self._solve_singly(words[k : k + n])
             ids.append(found)
             counts.append(sizes)
             k += n
         return np.concatenate(ids), np.concatenate(counts)
 
+    def _solve_singly(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        base, check, ends = (a.tolist() for a in (self.trie.base, self.trie.check, self.trie.word))
+        scores = self.scores.tolist()
+        solved = [self._path(word, *self._best_ends(word, base, check, ends, scores)) for word in words]
+        return np.array([i for ids in solved for i in ids], np.int32), np.array([len(ids) for ids in solved], np.int64)
+
+    def _best_ends(self, word: bytes, base: list, check: list, ends: list, scores: list) -> tuple[array, array]:
+        """For each end of a piece on the best split, where the piece starts and which it is; -1 spells a character."""
+        best = array("d", [-np.inf]) * (len(word) + 5)
+        back, piece = array("i", [0]) * (len(word) + 5), array("i", [-1]) * (len(word) + 5)
+        best[0] = 0.0
+        for i, head in enumerate(word):
+            here = best[i]
+            if here == -np.inf:
+                continue
+            end = i + (1 if head < 0xC0 or head == _OWN_MARKER else 2 + (head >= 0xE0) + (head >= 0xF0))
+            if here + self.fallback > best[end]:
+                best[end], back[end], piece[end] = here + self.fallback, i, -1
+            state = 0
+            for j in range(i, len(word)):
+                to = base[state] + word[j]
+                if base[state] <= 0 or check[to] != state:
+                    break
+                state, found = to, ends[to]
+                if found >= 0 and here + scores[found] > best[j + 1]:
+                    best[j + 1], back[j + 1], piece[j + 1] = here + scores[found], i, found
+        return back, piece
+
+    def _path(self, word: bytes, back: array, piece: array) -> list[int]:
+        ids, at = [], len(word)
+        while at > 0:
+            start = back[at]
+            if piece[at] >= 0:
+                ids.append(int(self.ids[piece[at]]))
+            else:
+                own = word[start:at].replace(bytes([_OWN_MARKER]), MARKER.encode())
+                ids.extend(self.byte_ids[list(own)][::-1].tolist())
+            at = start
+        return ids[::-1]
+
     def _solve(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         sizes = np.array([len(w) for w in words])
         long, rows = int(sizes.max()), np.arange(len(words))
