@@ -79,7 +79,7 @@ def snippet_client_daily_usage(spark: SparkSession, data_dir: str) -> DataFrame:
 def snippet_report_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Render every snippet's report and write it as text; returns the lines."""
     snippets = unique_snippets(spark, data_dir, "snippet_id", "text")
-    return write_report(render_report(snippets, "snippet_id"), out_dir, "snippet_id")
+    return write_report(render_report(snippets, "snippet_id"), out_dir, "snippet_id", "gzip")
 
 
 # DuckDB SQL stating what the snippet queries return: each distinct snippet's

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 import lexer_model as M
 from corpuslex.operators.report import SUMMARY_HEADER, render_report, write_report
 from corpuslex.plans import diagnostics, files, learning, snippets, vocabulary
+from corpuslex.plans.files import lex_files_to_reports
 from corpuslex.sources.files import read_corpus
 
 
@@ -224,3 +225,14 @@ def test_folder_jobs_take_each_real_file_once(spark, scratch):
     assert sorted(r.path for r in files.lex_files_to_tables(spark, root).collect()) == expected
     lines = files.lex_files_to_reports(spark, root).collect()
     assert sorted((r.path, r.seq) for r in lines) == [(path, seq) for path in expected for seq in range(13)]
+
+
+def test_reports_of_a_folder_take_little_room(spark, scratch):
+    root, out = os.path.join(scratch, "tree"), os.path.join(scratch, "reports")
+    os.makedirs(root)
+    with open(os.path.join(root, "a.c"), "w") as fh:
+        fh.write("int x;\n" * 5000)
+    lines = lex_files_to_reports(spark, root, out)
+    assert lines.count() == 15_010
+    written = sum(os.path.getsize(os.path.join(out, name)) for name in os.listdir(out))
+    assert written * 5 < lines.selectExpr("sum(length(path) + length(value))").first()[0]
