@@ -4,7 +4,9 @@ Letters are hashed to a few symbols.  Two words that differ by one inserted,
 deleted or replaced letter have reduced forms that are equal or differ by one
 symbol, so the one-edit neighbourhoods of the reduced words, which are small,
 are joined with the reduced vocabulary, and the pairs found are verified on the
-words themselves.  Reduced words are held as 64-bit codes.
+words themselves.  Reduced words are held as 64-bit codes.  All joins are merge
+joins: a vocabulary that is small as a file can be a hundred times larger as a
+broadcast table, which the driver would have to hold.
 """
 
 from __future__ import annotations
@@ -112,7 +114,7 @@ def near_pairs(vocabulary: DataFrame) -> DataFrame:
     reduced = coded.groupBy("code").agg(F.min("word").alias("word")).select("word")
     close = reduced.mapInArrow(_list_neighbours, "code bigint, near_code bigint")
     near = coded.select(F.col("code").alias("near_code"), F.col("word").alias("near"), F.col("n").alias("near_n"))
-    met = close.join(near, "near_code").join(coded, "code").where("code <> near_code or word < near")
+    met = close.join(near.hint("merge"), "near_code").join(coded.hint("merge"), "code").where("code <> near_code or word < near")
     once = met.where(F.levenshtein("word", "near", 1) == 1).select("word", "n", "near", "near_n").distinct()
     return once.union(once.select("near", "near_n", "word", "n"))
 
@@ -127,7 +129,7 @@ def follow_forms(forms: DataFrame) -> DataFrame:
     while True:
         onward = links.select(F.col("word").alias("root"), F.col("root").alias("onward"))
         links = materialize(
-            links.join(onward, "root", "left").select("word", F.coalesce("onward", "root").alias("root"), F.col("onward").isNotNull().alias("moved")),
+            links.join(onward.hint("merge"), "root", "left").select("word", F.coalesce("onward", "root").alias("root"), F.col("onward").isNotNull().alias("moved")),
             "word-roots",
         )
         if links.where("moved").isEmpty():
@@ -156,6 +158,6 @@ def group_variants(words: DataFrame, word_col: str = "word", least_chars: int =
         "word-forms",
     )
     roots = follow_forms(forms.where("form is not null"))
-    return vocabulary.join(forms, "word", "left").join(roots, "word", "left").select(
+    return vocabulary.join(forms.hint("merge"), "word", "left").join(roots.hint("merge"), "word", "left").select(
         "word", "form", F.coalesce("root", "word").alias("root"), "n", F.coalesce("n_near", F.lit(0)).cast("bigint").alias("n_near"), "form_n"
     )

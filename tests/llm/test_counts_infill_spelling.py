@@ -120,3 +120,10 @@ def test_letter_runs_fold_only_ascii_case(spark, docs):
     assert Counter(r.word for r in spelling_variants.letter_runs(rows).collect()) == Counter(["Ça", "va", "bien×", "ÉtÉ", "x"])
     assert [r.word for r in spelling_variants.letter_runs(rows, least_chars=5).collect()] == ["bien×"]
     assert spelling_variants.letter_runs(docs).where(F.col("doc_id") == 3).first().word == "one"
+
+
+def test_no_vocabulary_is_held_by_the_driver(spark):
+    words = spark.createDataFrame([("spelling",)] * 9 + [("speling",)] * 3, "word string")
+    counts = words.groupBy("word").agg(F.count("word").alias("n"))
+    for joined in (spelling_variants.near_pairs(counts), spelling_variants.group_variants(words)):
+        assert "Broadcast" not in joined._jdf.queryExecution().executedPlan().toString()
