@@ -4,6 +4,7 @@ import math
 import os
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.ml import Pipeline
@@ -15,6 +16,7 @@ import lexer_model as M
 from corpuslex.operators.report import SUMMARY_HEADER, render_report, write_report
 from corpuslex.plans import diagnostics, files, learning, snippets, vocabulary
 from corpuslex.plans.files import lex_files_to_reports
+from corpuslex.sources import files as source_files
 from corpuslex.sources.files import read_corpus
 
 
@@ -236,3 +238,14 @@ def test_reports_of_a_folder_take_little_room(spark, scratch):
     assert lines.count() == 15_010
     written = sum(os.path.getsize(os.path.join(out, name)) for name in os.listdir(out))
     assert written * 5 < lines.selectExpr("sum(length(path) + length(value))").first()[0]
+
+
+def test_contents_are_handed_on_a_few_at_a_time(scratch):
+    paths = [os.path.join(scratch, f"{k}.c") for k in range(12)]
+    for path in paths:
+        with open(path, "wb") as fh:
+            fh.write(b"x" * (1 << 20))
+    read = source_files._read_files(f"file:{scratch}", False)(iter([pa.RecordBatch.from_pydict({"path": paths})]))
+    batches = [b.to_pydict() for b in read]
+    assert [p for b in batches for p in b["path"]] == paths
+    assert max(sum(b["byte_len"]) for b in batches) <= 5 << 20
