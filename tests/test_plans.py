@@ -1,8 +1,14 @@
 """Physical plans: lexing stays in one narrow JVM stage and scans are pruned."""
 
+import os
+from datetime import datetime
+
+from pyspark.sql.readwriter import DataFrameWriter
+
 from corpuslex.operators.summary import summarize_documents
 from corpuslex.operators.tokens import token_sequence, tokenize
-from corpuslex.plans import snapshot, vocabulary
+from corpuslex.plans import changes, snapshot, vocabulary
+from corpuslex.streaming.sources import CHANGE_SCHEMA
 
 
 def _plan(df) -> str:
@@ -36,3 +42,24 @@ def test_scans_read_only_needed_columns(spark, small_dir):
     plan = _plan(vocabulary.identifier_frequency(spark, small_dir))
     read_schema = plan[plan.index("ReadSchema"):].split("\n")[0]
     assert "committed_at" not in read_schema and "size_bytes" not in read_schema
+
+
+def test_upserted_tokens_are_written_where_they_are_made(spark, scratch, monkeypatch):
+    day = datetime(2026, 1, 1)
+    files = [(1, "a.c", bytearray(b"int a;"), day), (1, "b.c", bytearray(b"b"), day), (2, "a.c", None, day)]
+    feed = [(7, 1, "a.c", "modify", 1, bytearray(b"x = 1"), "me", day, day), (8, 1, "b.c", "delete", 2, None, "me", day, day)]
+    for name, rows, schema in (
+        ("source_files", files, "repo_id long, path string, content binary, committed_at timestamp"),
+        ("file_changes", feed, CHANGE_SCHEMA),
+    ):
+        spark.createDataFrame(rows, schema).write.parquet(os.path.join(scratch, f"{name}.parquet"))
+    written, partition_by = [], DataFrameWriter.partitionBy
+    monkeypatch.setattr(
+        DataFrameWriter, "partitionBy", lambda self, *cols: written.append(self._df) or partition_by(self, *cols)
+    )
+    table = changes.change_feed_upsert_tokens(spark, scratch, os.path.join(scratch, "table"))
+    assert [r.lexeme_bytes for r in table.orderBy("col_no").collect()] == [b"x", b"=", b"1"]
+    assert len(written) == 2
+    for df in written:
+        above, lexed, below = df._jdf.queryExecution().optimizedPlan().toString().partition("Generate posexplode")
+        assert lexed and "Repartition" not in above and "Repartition" in below
