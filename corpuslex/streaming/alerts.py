@@ -15,12 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from corpuslex.functions import grammar as G
 from corpuslex.operators import changes as C
-from corpuslex.operators.diagnostics import invalid_tokens
-from corpuslex.operators.tokens import tokenize
 from corpuslex.plans.commits import latest_files
 from corpuslex.sources import versions
-from corpuslex.sources.tables import materialize
+from corpuslex.sources.tables import materialize, spread
 
 FILE_KEY = ("repo_id", "path")
 ERROR_COLUMNS = ("invalid_tokens", "error_line", "error_col")
@@ -31,14 +30,17 @@ VERSION_COLUMNS = (*ALERT_COLUMNS, "is_change", "lsn")
 def _with_errors(rows: DataFrame, slim: DataFrame, id_col: str) -> DataFrame:
     """The slim rows with the number of malformed tokens and the first one's place in the content of ``rows``.
 
-    Tokens are counted by the tasks that read the contents; rows with one id are copies.
+    Contents are searched as a whole, each in one piece, so neither tokens nor contents are grouped.
+    Rows with one id are copies.
     """
-    numbered = rows.select(id_col, "content", F.monotonically_increasing_id().alias("copy"))
-    place = F.struct("line_no", "col_no")
-    counted = invalid_tokens(tokenize(numbered, [id_col, "copy"], "content")).groupBy(id_col, "copy").agg(
-        F.count(F.lit(1)).alias("n"), F.min(place).alias("first")
+    view = G.byte_view(F.col("content"))
+    searched = spread(rows.select(id_col, "content")).select(
+        id_col, G.invalid_count(view).alias("n"), G.valid_start(view).alias("start")
     )
-    errors = counted.groupBy(id_col).agg(F.max("n").alias("invalid_tokens"), F.min("first").alias("first"))
+    place = F.struct(G.lf_count(F.col("start")).cast("bigint").alias("line_no"),
+                     F.length(F.substring_index("start", "\n", -1)).cast("bigint").alias("col_no"))
+    errors = searched.groupBy(id_col).agg(F.max("n").alias("invalid_tokens"), F.min(place).alias("first"))
+    errors = errors.where("invalid_tokens > 0")
     return slim.join(errors, id_col, "left").withColumns({
         "invalid_tokens": F.coalesce("invalid_tokens", F.lit(0)),
         "error_line": F.col("first.line_no"), "error_col": F.col("first.col_no"),

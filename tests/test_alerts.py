@@ -3,6 +3,7 @@
 import os
 
 import pyarrow.parquet as pq
+import pytest
 
 import lexer_model as M
 from corpuslex.operators import changes as C
@@ -47,3 +48,20 @@ def test_alerts_follow_late_changes_and_restarts(spark, odd_dir, scratch):
     assert got and got == sorted(_expected(pq.read_table(snapshot).to_pylist(), accepted))
     steps = spark.read.parquet(os.path.join(folder, "alerts"))
     assert steps.where("step = -1").count() > 0
+
+
+@pytest.mark.parametrize("text, found", [
+    (b"int x;\n\tx = 7up + 3 @ y;", (2, 1, 5)),
+    (b"a\r\n12\n  #", (1, 2, 2)),
+    (b"\xe9", (1, 0, 0)),
+    (b"12a34;b 5", (1, 0, 0)),
+    (b"int a = 12;\n\0 @", (0, None, None)),
+    (b"", (0, None, None)),
+    (None, (0, None, None)),
+    (b"x = 1;\n" * 60_000 + b" 1x", (1, 60_000, 1)),
+])
+def test_errors_are_counted_without_a_row_per_token(spark, text, found):
+    rows = spark.createDataFrame([(1, text), (1, text)], "change_id bigint, content binary")
+    got = alerts._with_errors(rows, rows.select("change_id").distinct(), "change_id")
+    assert "Generate" not in got._jdf.queryExecution().optimizedPlan().toString()
+    assert [tuple(r) for r in got.select("invalid_tokens", "error_line", "error_col").collect()] == [found]
